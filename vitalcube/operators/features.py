@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -180,3 +180,18 @@ def impute_and_winsorize(
 def feature_array(df: DataFrame, columns: Sequence[str], out_col: str = "features") -> DataFrame:
     """The columns as one ``array<double>`` per row, NULLs kept in their slots."""
     return df.withColumn(out_col, F.array(*[F.col(c).cast("double") for c in columns]))
+
+
+class ConstantFiller(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces NULL (and NaN) in each input column by a constant, so a code the form
+    left blank reaches a tree model as a value of its own instead of an error."""
+
+    value = Param(Params._dummy(), "value", "fill value", TypeConverters.toFloat)
+
+    def __init__(self, inputCols: Sequence[str] = (), value: float = -1.0):
+        super().__init__()
+        self._set(inputCols=list(inputCols), value=value)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        v = self.getOrDefault("value")
+        return dataset.withColumns({c: F.coalesce(_double(c), F.lit(v)) for c in self.getInputCols()})
