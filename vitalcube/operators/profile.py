@@ -9,6 +9,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,21 +89,25 @@ def cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def approx_cardinality(
-    df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01, exact_below: int = 10_000
+    df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01, exact_below: int = 10_000,
+    scout_rsd: float = 0.05,
 ) -> DataFrame:
     """Distinct counts with HyperLogLog++ sketches (fixed memory per column, relative
-    standard error ``rsd``).  Columns whose estimate is below ``exact_below`` are then
-    counted exactly in a second pass, which is cheap for them, so small domains come
-    out exact."""
+    standard error ``rsd``), exact for small domains.
+
+    A cheap scouting pass with coarse sketches (``scout_rsd``) sorts the columns; one
+    more pass then counts the columns estimated below ``exact_below`` exactly (cheap
+    for them) and sketches only the large ones at ``rsd``, so fine sketches are built
+    just where they are needed."""
     cols = list(columns or df.columns)
-    wide = df.agg(*[F.approx_count_distinct(_value(df, c), rsd).alias(f"d{i}") for i, c in enumerate(cols)])
-    estimates = wide.collect()[0]
-    small = [c for i, c in enumerate(cols) if estimates[f"d{i}"] < exact_below]
-    exact = {}
-    if small:
-        row = df.agg(*[F.count_distinct(_value(df, c)).alias(f"e{i}") for i, c in enumerate(small)]).collect()[0]
-        exact = {c: row[f"e{i}"] for i, c in enumerate(small)}
-    rows = [(c, int(exact.get(c, estimates[f"d{i}"]))) for i, c in enumerate(cols)]
+    scout = df.agg(*[F.approx_count_distinct(_value(df, c), scout_rsd).alias(f"d{i}") for i, c in enumerate(cols)])
+    estimates = scout.collect()[0]
+    large = {c for i, c in enumerate(cols) if estimates[f"d{i}"] >= exact_below}
+    row = df.agg(*[
+        (F.approx_count_distinct(_value(df, c), rsd) if c in large else F.count_distinct(_value(df, c))).alias(f"e{i}")
+        for i, c in enumerate(cols)
+    ]).collect()[0]
+    rows = [(c, int(row[f"e{i}"])) for i, c in enumerate(cols)]
     return df.sparkSession.createDataFrame(rows, "column string, n_distinct bigint")
 
 
@@ -128,45 +135,78 @@ def class_balance(df: DataFrame, target: str = presets.TARGET) -> DataFrame:
     return counts.select("label", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("ratio"))
 
 
-def _pair_corr(df: DataFrame, a: str, b: str) -> Column:
-    x, y = _double(df, a), _double(df, b)
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+MOMENTS_SCHEMA = "a long, b long, n double, sx double, sy double, sxx double, syy double, sxy double"
 
 
-def _self_corr(df: DataFrame, a: str) -> Column:
-    v = _double(df, a)
-    return F.when((F.count(v) >= 2) & (F.stddev_pop(v) > 0), F.lit(1.0))
+def _moment_blocks(names: list[str]):
+    """Per Arrow batch, the pairwise-complete moment sums of every ordered column pair
+    as one small block of rows (columns x columns), computed with numpy."""
 
+    def run(batches):
+        k = len(names)
+        acc = None
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype="float64", na_value=np.nan)
+            present = ~np.isnan(x)
+            m = present.astype("float64")
+            x0 = np.where(present, x, 0.0)
+            parts = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0)
+            acc = parts if acc is None else tuple(p + q for p, q in zip(acc, parts))
+        if acc is None:
+            return
+        n, s, q, p = acc
+        a_idx, b_idx = np.divmod(np.arange(k * k), k)
+        yield pd.DataFrame({
+            "a": a_idx, "b": b_idx, "n": n.ravel(), "sx": s.ravel(), "sy": s.T.ravel(),
+            "sxx": q.ravel(), "syy": q.T.ravel(), "sxy": p.ravel(),
+        })
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] = presets.SURVEY_COLUMNS) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise-complete rows.
+    return run
+
+
+def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(col_a, col_b, corr) for every ordered pair of ``columns``: Pearson correlation
+    over rows where both are present (NaN read as NULL); NULL with fewer than two such
+    rows or when either side is constant over them.
 
-    NULL when fewer than two rows or either side is constant (no divide-by-zero error).
-    Each unordered pair is aggregated once in a single pass and mirrored.
+    One scan: each task folds its rows into pairwise moment sums with vectorised
+    numpy (a fixed columns x columns block per task, whatever the row count), and a
+    small aggregation adds the blocks.  Only the listed columns are read.
     """
     cols = list(columns)
-    aggs, structs = [], []
-    for i, a in enumerate(cols):
-        aggs.append(_self_corr(df, a).alias(f"c{i}_{i}"))
-        for j in range(i + 1, len(cols)):
-            aggs.append(_pair_corr(df, a, cols[j]).alias(f"c{i}_{j}"))
-    wide = df.agg(*aggs)
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            name = f"c{min(i, j)}_{max(i, j)}"
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(name).alias("corr")))
-    return _long_format(wide, structs)
+    names = [f"v{i}" for i in range(len(cols))]
+    values = df.select(*[_double(df, c).alias(n) for c, n in zip(cols, names)])
+    sums = values.mapInPandas(_moment_blocks(names), MOMENTS_SCHEMA).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
+    )
+    vx = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")
+    cov = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
+    # A constant side has zero spread up to rounding of the sums.
+    flat_x = vx <= F.lit(1e-12) * F.col("n") * F.col("sxx")
+    flat_y = vy <= F.lit(1e-12) * F.col("n") * F.col("syy")
+    r = F.when((F.col("n") >= 2) & ~flat_x & ~flat_y, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
+    r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    lookup = df.sparkSession.createDataFrame(list(enumerate(cols)), "i long, name string")
+    return sums.join(F.broadcast(lookup.select(F.col("i").alias("a"), F.col("name").alias("col_a"))), "a").join(
+        F.broadcast(lookup.select(F.col("i").alias("b"), F.col("name").alias("col_b"))), "b"
+    ).select("col_a", "col_b", r.alias("corr"))
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str] = presets.SURVEY_COLUMNS) -> DataFrame:
+    """Pearson correlation of every ordered pair (diagonal included) over
+    pairwise-complete rows; see :func:`pairwise_correlations`."""
+    return pairwise_correlations(df, columns)
 
 
 def target_correlation(
     df: DataFrame, target: str = presets.TARGET, columns: Sequence[str] = presets.FEATURE_COLUMNS, top: int = 10
 ) -> DataFrame:
     """The ``top`` columns by signed correlation with ``target`` (NULLs dropped)."""
-    wide = df.agg(*[_pair_corr(df, c, target).alias(f"c{i}") for i, c in enumerate(columns)])
-    long = _long_format(wide, [F.struct(F.lit(c).alias("column"), F.col(f"c{i}").alias("corr")) for i, c in enumerate(columns)])
-    ranked = long.filter(F.col("corr").isNotNull())
+    pairs = pairwise_correlations(df, [target, *[c for c in columns if c != target]])
+    ranked = pairs.filter((F.col("col_a") == target) & (F.col("col_b") != target) & F.col("corr").isNotNull())
     order = [F.col("corr").desc(), F.col("column").asc()]
-    return ranked.orderBy(*order).limit(top).select(
+    return ranked.select(F.col("col_b").alias("column"), "corr").orderBy(*order).limit(top).select(
         F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), "column", "corr"
     )
 

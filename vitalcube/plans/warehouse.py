@@ -182,8 +182,8 @@ def train_warehouse_models(
     if "forest" in which:
         fitted["forest"] = models.train_forest(train, n_trees=n_trees, max_depth=max_depth)
     rows, points = [], []
-    for name, model in fitted.items():
-        model.write().overwrite().save(paths[name])
+    for name, fresh in fitted.items():
+        model = models.save_and_reload(fresh, paths[name])
         scored = metrics.scored_rows(models.positive_probability(model, test), presets.TARGET, "probability")
         scored = scored.persist()
         cls = metrics.classification_metrics(scored, (F.col("score") > 0.5).cast("long")).collect()[0]
