@@ -243,3 +243,20 @@ def test_parse_uploads_accepts_quarantines_and_rejects(spark):
     assert accepted[6].Income is None
     assert sorted(r.line_no for r in parsed.quarantined.collect()) == [4, 5, 7]
     assert [r.upload_id for r in parsed.rejected_files.collect()] == [2]
+
+
+def test_read_survey_csv_by_header_name(spark, scratch_dir):
+    import os
+
+    from vitalcube import presets
+    from vitalcube.sources.csv_file import read_survey_csv
+
+    cols = list(reversed(presets.SURVEY_COLUMNS))
+    path = os.path.join(scratch_dir, "export.csv")
+    with open(path, "w") as f:
+        f.write(",".join(cols) + "\n")
+        f.write(",".join("2.0" if c == "Age" else ("oops" if c == "BMI" else "1") for c in cols) + "\n")
+    row = read_survey_csv(spark, path).first()
+    assert row.Age == 2.0 and row.BMI is None and row.Income == 1.0
+    with pytest.raises(FileNotFoundError):
+        read_survey_csv(spark, os.path.join(scratch_dir, "absent.csv"))

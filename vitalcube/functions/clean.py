@@ -65,3 +65,10 @@ def clip(col: Column | str, low, high) -> Column:
         .when(hi.isNotNull() & (c > hi), hi)
         .otherwise(c)
     )
+
+
+def in_year(col: Column | str, year: int) -> Column:
+    """``col`` falls in calendar ``year``, as a date range so Parquet scans can push it
+    down and skip row groups (``year(col) = y`` cannot be pushed)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return (c >= F.lit(f"{year}-01-01").cast("date")) & (c < F.lit(f"{year + 1}-01-01").cast("date"))

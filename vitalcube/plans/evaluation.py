@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalcube import presets
+from vitalcube.functions.clean import in_year
 from vitalcube.functions.scoring import label_at, logistic_probability, model_ids, stored_params
 from vitalcube.operators import clean, cube, metrics
 from vitalcube.operators.thresholds import operating_point_lookup
@@ -140,6 +141,6 @@ def top_groups_vs_logistic(spark: SparkSession, root: str, year: int = 2016) ->
     groups = cube.iceberg_groups(df, presets.GROUP_DIMENSIONS, presets.TARGET, presets.GROUP_SUPPORT)
     top = cube.top_cells(groups, presets.GROUP_DIMENSIONS, presets.CUBE_TOP_N)
     stats = cube.group_prediction_stats(
-        df.filter(F.year("interview_date") == year), presets.GROUP_DIMENSIONS, presets.TARGET, "probability", 0.5
+        df.filter(in_year("interview_date", year)), presets.GROUP_DIMENSIONS, presets.TARGET, "probability", 0.5
     )
     return cube.cube_vs_model(top, stats, presets.GROUP_DIMENSIONS)

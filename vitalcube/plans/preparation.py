@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalcube import presets
+from vitalcube.functions.clean import in_year
 from vitalcube.operators import clean, features, split
 from vitalcube.sources import tables
 
@@ -30,7 +31,7 @@ def _typed(spark: SparkSession, root: str, keep=("response_id", "interview_date"
 
 
 def _train_year(df: DataFrame, year: int = 2015) -> DataFrame:
-    return df.filter(F.year("interview_date") == year)
+    return df.filter(in_year("interview_date", year))
 
 
 def survey_split(spark: SparkSession, root: str) -> DataFrame:
