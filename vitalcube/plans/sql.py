@@ -327,6 +327,31 @@ UNION ALL SELECT 'MentHlth', quantile_cont(MentHlth, 0.01), quantile_cont(MentHl
 UNION ALL SELECT 'PhysHlth', quantile_cont(PhysHlth, 0.01), quantile_cont(PhysHlth, 0.99) FROM t
 """
 
+# Per (Age, HighBP, HighChol, Smoker) group: rows, actual rate, mean probability of
+# the stored logistic model and its positive rate at 0.5; NULL is a group value.
+GROUP_PREDICTION_STATS_SQL = _LOGISTIC_SCORES + """
+SELECT CAST(Age AS BIGINT) AS Age, CAST(HighBP AS BIGINT) AS HighBP, CAST(HighChol AS BIGINT) AS HighChol,
+       CAST(Smoker AS BIGINT) AS Smoker, COUNT(*) AS n, AVG(y) AS actual_rate, AVG(probability) AS pred_proba_mean,
+       AVG(CASE WHEN probability IS NULL THEN NULL WHEN probability >= 0.5 THEN 1.0 ELSE 0.0 END) AS pred_label_rate
+FROM scored
+GROUP BY CAST(Age AS BIGINT), CAST(HighBP AS BIGINT), CAST(HighChol AS BIGINT), CAST(Smoker AS BIGINT)
+"""
+
+# Count, mean, sample std, min, interpolated quartiles and max of each survey column.
+DESCRIBE_NUMERIC_SQL = """
+WITH v AS (
+  UNPIVOT (
+    SELECT Diabetes_binary, HighBP, HighChol, CholCheck, BMI, Smoker, Stroke, HeartDiseaseorAttack, PhysActivity,
+           Fruits, Veggies, HvyAlcoholConsump, AnyHealthcare, NoDocbcCost, GenHlth, MentHlth, PhysHlth, DiffWalk,
+           Sex, Age, Education, Income
+    FROM survey_responses
+  ) ON COLUMNS(*) INTO NAME "column" VALUE x
+)
+SELECT "column", COUNT(x) AS count, AVG(x) AS mean, stddev_samp(x) AS std, MIN(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, MAX(x) AS max
+FROM v WHERE NOT isnan(x) GROUP BY "column"
+"""
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -351,4 +376,6 @@ def reference_sql() -> dict[str, str]:
         "star_integrity": STAR_INTEGRITY_SQL,
         "flatten_star": FLATTEN_STAR_SQL,
         "quantile_bounds": QUANTILE_BOUNDS_SQL,
+        "group_prediction_stats": GROUP_PREDICTION_STATS_SQL,
+        "describe_numeric": DESCRIBE_NUMERIC_SQL,
     }

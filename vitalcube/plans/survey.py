@@ -103,12 +103,18 @@ def demographic_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def survey_fact(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of the uncleaned survey: PatientID = row id, five surrogate keys
-    (NULL matching NULL), BMI and the target."""
-    rows = _typed_with_row_ids(spark, root).withColumnRenamed("row_id", presets.FACT_ID).persist()
+    (NULL matching NULL), BMI and the target.
+
+    The numbered rows and the five dimensions are staged as Parquet in the shared
+    folder, so the six reads of the numbered rows share one computation and survive
+    the loss of an executor."""
+    staged = new_work_dir(spark, "survey-fact")
+    _typed_with_row_ids(spark, root).withColumnRenamed("row_id", presets.FACT_ID).write.parquet(f"{staged}/rows")
+    rows = spark.read.parquet(f"{staged}/rows")
     dims = {}
     for name, (key, attrs) in presets.STAR_DIMENSIONS.items():
-        dim = star.build_dimension(rows.withColumnRenamed(presets.FACT_ID, "row_id"), attrs, key)
-        dims[name] = (dim.persist(), key, attrs)
+        star.build_dimension(rows, attrs, key, row_id=presets.FACT_ID).write.parquet(f"{staged}/{name}")
+        dims[name] = (spark.read.parquet(f"{staged}/{name}"), key, attrs)
     return star.build_fact(rows, dims)
 
 

@@ -250,11 +250,12 @@ def warehouse_evaluation_report(spark: SparkSession, root: str, out_dir: str | N
     out = out_dir or new_work_dir(spark, "evaluation")
     trained, _ = train_warehouse_models(spark, root, out)
     test = trained.split.filter(F.col("split") == "test")
-    parts = []
+    parts, cached = [], []
     for name, path in (("logistic", trained.logistic_path), ("forest", trained.forest_path)):
         model = PipelineModel.load(path)
         scored = metrics.scored_rows(models.positive_probability(model, test), presets.TARGET, "probability")
         scored = scored.persist()
+        cached.append(scored)
         predicted = (F.col("score") > 0.5).cast("long")
         cls = metrics.classification_metrics(scored, predicted)
         names = ["accuracy", "precision", "recall", "f1"]
@@ -285,7 +286,10 @@ def warehouse_evaluation_report(spark: SparkSession, root: str, out_dir: str | N
     out_df = parts[0]
     for p in parts[1:]:
         out_df = out_df.unionByName(p)
-    return spark.read.parquet(_write_parquet(out_df, f"{out}/report"))
+    path = _write_parquet(out_df, f"{out}/report")
+    for frame in cached:
+        frame.unpersist()
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- assess intake
