@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalcube.operators.ordering import running_totals
@@ -166,22 +166,34 @@ def f1_grid(points: int = 91, low: float = 0.05, high: float = 0.95) -> list[flo
 
 
 def threshold_sweep(df: DataFrame, grid: Sequence[float]) -> DataFrame:
-    """tp, fp, fn, tn at each grid threshold (predicted = score >= t), all from one
-    pass that counts every threshold at once."""
-    y, s = F.col("label"), F.col("score")
-    aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(y == 1).alias("P")]
-    for i, t in enumerate(grid):
-        aggs += [F.count_if((s >= F.lit(t)) & (y == 1)).alias(f"tp{i}"), F.count_if((s >= F.lit(t)) & (y == 0)).alias(f"fp{i}")]
-    wide = df.agg(*aggs)
-    long = wide.select("rows", "P", F.explode(F.array(*[
-        F.struct(F.lit(i).cast("long").alias("grid_index"), F.lit(t).alias("threshold"),
-                 F.col(f"tp{i}").alias("tp"), F.col(f"fp{i}").alias("fp"))
-        for i, t in enumerate(grid)
-    ])).alias("g")).select("rows", "P", "g.*")
-    return long.withColumns({
-        "fn": F.col("P") - F.col("tp"),
-        "tn": F.col("rows") - F.col("P") - F.col("fp"),
-    })
+    """tp, fp, fn, tn at each grid threshold (predicted = score >= t).
+
+    Rows are first reduced to counts per distinct score; each distinct score then
+    falls in the bucket b = number of grid thresholds <= score, so tp and fp at grid
+    point i are the counts of buckets above i.  The per-bucket table has at most
+    len(grid) + 1 rows, whatever the data size.
+    """
+    spark = df.sparkSession
+    k = len(grid)
+    thresholds = F.array(*[F.lit(float(t)) for t in grid])
+    buckets = score_counts(df).select(
+        F.size(F.filter(thresholds, lambda t: t <= F.col("score"))).cast("long").alias("b"), "pos", "neg"
+    )
+    every = spark.range(k + 1).select(F.col("id").alias("b"), F.lit(0).cast("long").alias("pos"),
+                                      F.lit(0).cast("long").alias("neg"))
+    per_bucket = buckets.unionByName(every).groupBy("b").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    # At most len(grid) + 1 rows: a single ordered window over them is fine.
+    above = Window.orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    cum = per_bucket.select(
+        (F.col("b") - 1).alias("grid_index"),
+        F.sum("pos").over(above).alias("tp"), F.sum("neg").over(above).alias("fp"),
+        F.sum("pos").over(everything).alias("P"), F.sum(F.col("pos") + F.col("neg")).over(everything).alias("rows"),
+    ).filter(F.col("grid_index") >= 0)
+    return cum.select(
+        "rows", "P", "grid_index", F.element_at(thresholds, (F.col("grid_index") + 1).cast("int")).alias("threshold"),
+        "tp", "fp", (F.col("P") - F.col("tp")).alias("fn"), (F.col("rows") - F.col("P") - F.col("fp")).alias("tn"),
+    )
 
 
 def best_threshold_f1(df: DataFrame, grid: Sequence[float] | None = None) -> DataFrame:

@@ -39,6 +39,11 @@ def _field(raw: Column) -> Column:
     return F.regexp_replace(F.trim(raw), '^"(.*)"$', "$1")
 
 
+def _once(df: DataFrame, value: Column) -> DataFrame:
+    """Add ``value`` as a column computed exactly once per row."""
+    return df.select("*", F.inline(F.array(F.struct(value))))
+
+
 def parse_uploads(
     lines: DataFrame,
     columns: Sequence[str] = presets.SURVEY_COLUMNS,
@@ -75,34 +80,43 @@ def parse_uploads(
     ).filter(F.col("reason") != F.lit(""))
     rejected = rejected.join(headers.filter(F.col("reason").isNull()).select("upload_id"), "upload_id", "left_anti")
 
+    code_set = set(codes)
+    # Per accepted file: the header width, each survey column's 1-based field position,
+    # and (name, position) of the code columns for the integrality check.
     good = headers.filter(F.col("reason").isNull()).select(
         "upload_id", F.size("names").alias("_vc_width"),
-        *[F.array_position(F.col("names"), c).cast("int").alias(f"_vc_pos_{i}") for i, c in enumerate(columns)],
+        F.array(*[F.array_position(F.col("names"), c).cast("int") for c in columns]).alias("_vc_pos"),
+        F.array(*[
+            F.struct(F.lit(c).alias("name"), F.array_position(F.col("names"), c).cast("int").alias("pos"))
+            for c in columns if c in code_set
+        ]).alias("_vc_code_slots"),
     )
     data = text.filter((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""))
     data = data.join(broadcast_if_small(good), "upload_id", "inner")
-    data = data.withColumn("_vc_fields", F.split(F.col("text"), ",", -1))
-    data = data.withColumns({
-        f"_vc_raw_{i}": _field(F.try_element_at(F.col("_vc_fields"), F.col(f"_vc_pos_{i}"))) for i, _ in enumerate(columns)
-    })
-    data = data.withColumns({
-        f"_vc_num_{i}": F.when(F.col(f"_vc_raw_{i}").rlike(PLAIN_NUMBER), F.col(f"_vc_raw_{i}").cast("double"))
-        for i, _ in enumerate(columns)
-    })
-    code_set = set(codes)
-    fraction = [
-        F.when(F.col(f"_vc_num_{i}") != F.floor(F.col(f"_vc_num_{i}")), F.lit(f"non-integral {c}"))
-        for i, c in enumerate(columns) if c in code_set
-    ]
+    # Every field is cleaned and parsed once, as array transforms (one small piece of
+    # code whatever the column count).  Each step goes through a one-row ``inline``:
+    # without it the optimizer would inline the parsed arrays into every column and
+    # filter that reads them, parsing each line dozens of times.
+    fields = F.transform(F.split(F.col("text"), ",", -1), _field)
+    data = _once(data, fields.alias("_vc_fields"))
+    data = _once(data, F.transform("_vc_fields", lambda f: F.when(f.rlike(PLAIN_NUMBER), f.cast("double"))).alias("_vc_nums"))
+
+    def num_at(pos: Column) -> Column:
+        return F.try_element_at(F.col("_vc_nums"), pos)
+
+    fractional = F.filter("_vc_code_slots", lambda x: num_at(x["pos"]) != F.floor(num_at(x["pos"])))
     width_ok = F.size("_vc_fields") == F.col("_vc_width")
     data = data.withColumn(
         "_vc_reason",
-        F.when(~width_ok, F.lit("field count differs from header")).otherwise(F.coalesce(*fraction, F.lit(None))),
+        F.when(~width_ok, F.lit("field count differs from header")).when(
+            F.size(fractional) > 0, F.concat(F.lit("non-integral "), F.element_at(fractional, 1)["name"])
+        ),
     )
     accepted = data.filter(F.col("_vc_reason").isNull()).select(
         "upload_id", "line_no",
         *[
-            (F.col(f"_vc_num_{i}").cast("long") if c in code_set else F.col(f"_vc_num_{i}")).alias(c)
+            (num_at(F.element_at("_vc_pos", i + 1)).cast("long") if c in code_set
+             else num_at(F.element_at("_vc_pos", i + 1))).alias(c)
             for i, c in enumerate(columns)
         ],
     )
