@@ -165,10 +165,34 @@ def f1_grid(points: int = 91, low: float = 0.05, high: float = 0.95) -> list[flo
     return [i * step + low for i in range(points)]
 
 
+def _grid_bucket(score: Column, grid: list[float], thresholds: Column) -> Column:
+    """Number of thresholds of the ascending ``grid`` that are <= ``score``.
+
+    On an evenly spaced grid the index comes from one division, and the rounding of
+    that division is put right with an exact comparison on each side, all in plain
+    (code-generated) arithmetic.  Any other grid counts with a lambda.
+    """
+    k = len(grid)
+    step = (grid[-1] - grid[0]) / (k - 1) if k > 1 else 0.0
+    even = k > 1 and step > 0 and all(abs(grid[i] - (grid[0] + i * step)) <= 1e-9 * step for i in range(k))
+    if not even:
+        return F.size(F.filter(thresholds, lambda t: t <= score)).cast("long")
+    guess = F.floor((score - F.lit(grid[0])) / F.lit(step))
+    i0 = F.least(F.greatest(guess, F.lit(-1)), F.lit(k - 1)).cast("int")
+    at = lambda i: F.element_at(thresholds, i + 1)  # 0-based index into the grid
+    return (
+        F.when((i0 + 1 < k) & (at(i0 + 1) <= score), i0 + 2)
+        .when((i0 >= 0) & (at(F.greatest(i0, F.lit(0))) > score), i0)
+        .otherwise(i0 + 1)
+        .cast("long")
+    )
+
+
 def threshold_sweep(df: DataFrame, grid: Sequence[float]) -> DataFrame:
     """tp, fp, fn, tn at each grid threshold (predicted = score >= t).
 
-    Rows are first reduced to counts per distinct score; each distinct score then
+    Rows are first reduced to counts per distinct score (checkpointed to the shared
+    folder, as for the curves); each distinct score then
     falls in the bucket b = number of grid thresholds <= score, so tp and fp at grid
     point i are the counts of buckets above i.  The per-bucket table has at most
     len(grid) + 1 rows, whatever the data size.
@@ -176,9 +200,8 @@ def threshold_sweep(df: DataFrame, grid: Sequence[float]) -> DataFrame:
     spark = df.sparkSession
     k = len(grid)
     thresholds = F.array(*[F.lit(float(t)) for t in grid])
-    buckets = score_counts(df).select(
-        F.size(F.filter(thresholds, lambda t: t <= F.col("score"))).cast("long").alias("b"), "pos", "neg"
-    )
+    counts = checkpointed(score_counts(df))
+    buckets = counts.select(_grid_bucket(F.col("score"), list(grid), thresholds).alias("b"), "pos", "neg")
     every = spark.range(k + 1).select(F.col("id").alias("b"), F.lit(0).cast("long").alias("pos"),
                                       F.lit(0).cast("long").alias("neg"))
     per_bucket = buckets.unionByName(every).groupBy("b").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))

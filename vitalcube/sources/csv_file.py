@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalcube import presets
 
-# The survey export's columns, all written as numbers.
+# The survey export's columns as read, all numbers.
 SURVEY_CSV_SCHEMA = T.StructType([T.StructField(c, T.DoubleType()) for c in presets.SURVEY_COLUMNS])
 
 
@@ -15,15 +16,18 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """The 22 survey columns of a headed CSV export, read with an explicit schema.
 
     Columns are matched by header name, so their order in the file does not matter;
-    a value that does not parse as a number becomes NULL.  A missing path fails at
-    once, and a header lacking a survey column fails when the file is read.
+    a value that does not parse as a number becomes NULL.  A missing path or a header
+    lacking a survey column fails at once.
     """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         raise FileNotFoundError(f"survey CSV not found: {path}")
-    return (
-        spark.read.option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
-        .option("nanValue", "NaN").schema(SURVEY_CSV_SCHEMA).csv(path)
-    )
+    # Read as text columns named by the header (no type inference pass), then pick the
+    # survey columns by name and parse them.
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [c for c in presets.SURVEY_COLUMNS if c not in raw.columns]
+    if missing:
+        raise ValueError(f"survey CSV {path} lacks columns: {', '.join(missing)}")
+    return raw.select(*[F.trim(F.col(c)).try_cast("double").alias(c) for c in presets.SURVEY_COLUMNS])
