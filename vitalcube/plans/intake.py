@@ -77,5 +77,5 @@ def rule_assessment(df: DataFrame) -> DataFrame:
 def intake_rule_assessment(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Batch rule assessment, one row per submission, written as a table."""
     path = out_path or new_work_dir(spark, "intake-assessment")
-    rule_assessment(_intake(spark, root)).write.mode("overwrite").parquet(path)
+    rule_assessment(_intake(spark, root)).write.parquet(path)
     return spark.read.parquet(path)

@@ -40,7 +40,7 @@ def typed_survey(spark: SparkSession, root: str) -> DataFrame:
 
 def _write_and_report(spark: SparkSession, df: DataFrame, report, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     clean.log_drop_report(report, label)
     return spark.read.parquet(path)
 

@@ -19,9 +19,9 @@ def ingest_uploads(spark: SparkSession, root: str, out_dir: str | None = None) -
     under ``out_dir``; return the accepted rows."""
     out = out_dir or new_work_dir(spark, "uploads")
     parsed = parse_uploads(tables.survey_upload_lines(spark, root))
-    parsed.rejected_files.write.mode("overwrite").parquet(f"{out}/rejected_files")
-    parsed.quarantined.write.mode("overwrite").parquet(f"{out}/quarantined_lines")
-    parsed.accepted.write.mode("overwrite").parquet(f"{out}/accepted")
+    parsed.rejected_files.write.parquet(f"{out}/rejected_files")
+    parsed.quarantined.write.parquet(f"{out}/quarantined_lines")
+    parsed.accepted.write.parquet(f"{out}/accepted")
     rejected = spark.read.parquet(f"{out}/rejected_files").count()
     quarantined = spark.read.parquet(f"{out}/quarantined_lines").count()
     log.warning("uploads: %s files rejected, %s lines quarantined", rejected, quarantined)

@@ -36,15 +36,17 @@ def star_etl(
     apply_winsorize: bool = True,
 ) -> DataFrame:
     """Clean the survey extract and load it as a star of five dimensions and a fact,
-    replacing any earlier load under ``warehouse_root``; return the stored star joined
-    back (one row per kept input row).
+    as a new committed load under ``warehouse_root`` that replaces any earlier load for
+    readers (nothing is deleted); return the stored star joined back (one row per kept
+    input row).
 
     PatientID is the row's 0-based position in source order (loaded_at, response_id),
     assigned before rows are dropped.  Dimension keys are dense from 0 in order of
     first appearance.  The cleaned rows are staged once as Parquet so the five
     dimensions and the fact read a short plan.
     """
-    out = warehouse_root or new_work_dir(spark, "warehouse")
+    target = warehouse_root or new_work_dir(spark, "warehouse")
+    out = warehouse.new_load_dir(target)
     src = tables.survey_responses(spark, root)
     clean.require_columns(src, presets.SURVEY_COLUMNS)
     with_id = star.assign_row_id(src.select(*SOURCE_ORDER, *presets.SURVEY_COLUMNS), SOURCE_ORDER, presets.FACT_ID)
@@ -54,7 +56,7 @@ def star_etl(
     if not preprocess:
         cleaned = clean.coerce_types(with_id, keep=[presets.FACT_ID])
     staged_path = f"{out}/_staging/cleaned_survey"
-    cleaned.write.mode("overwrite").parquet(staged_path)
+    cleaned.write.parquet(staged_path)
     counts = clean.log_drop_report(report, "star_etl")
     log.warning("star_etl: clip bounds %s", bounds)
     rows = spark.read.parquet(staged_path)
@@ -66,15 +68,15 @@ def star_etl(
     fact = star.build_fact(rows, dims)
     warehouse.write_table(fact, out, presets.FACT_TABLE)
     write_report(spark, f"{out}/_load_report", {"dropped": counts.get("dropped"), "rows": counts.get("rows"), "bounds": bounds})
-    stored_fact, stored_dims = warehouse.read_star(spark, out, require_rows=False)
+    warehouse.commit_load(spark, out)
+    stored_fact, stored_dims = warehouse.read_star(spark, target, require_rows=False)
     flat = star.flatten_star(stored_fact, stored_dims)
     return flat.select(presets.FACT_ID, *presets.SURVEY_COLUMNS)
 
 
 def write_report(spark: SparkSession, path: str, report: dict) -> None:
     """Store a small JSON report (one row) beside a job's outputs."""
-    spark.createDataFrame([(json.dumps(report, default=str),)], "report string").coalesce(1).write.mode(
-        "overwrite").text(path)
+    spark.createDataFrame([(json.dumps(report, default=str),)], "report string").coalesce(1).write.text(path)
 
 
 # ---------------------------------------------------------------- read the star
@@ -101,7 +103,7 @@ def warehouse_cube_top(
     flat = star.flatten_star(fact, dims, attributes=presets.CUBE_DIMENSIONS)
     cells = cube.iceberg_cube(flat, presets.CUBE_DIMENSIONS, presets.TARGET, min_support)
     if save_path:
-        cells.write.mode("overwrite").parquet(save_path)
+        cells.write.parquet(save_path)
         cells = spark.read.parquet(save_path)
     return cube.top_cells(cells, presets.CUBE_DIMENSIONS, top)
 
@@ -126,16 +128,16 @@ def split_flattened(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     )
     log.warning("split: class counts %s, test quotas %s", info["class_counts"], info["quotas"])
     base = f"{out_dir}/split"
-    assigned.write.mode("overwrite").partitionBy("split").parquet(f"{base}/parquet")
+    assigned.write.partitionBy("split").parquet(f"{base}/parquet")
     stored = spark.read.parquet(f"{base}/parquet")
-    stored.write.mode("overwrite").partitionBy("split").option("header", True).csv(f"{base}/csv")
-    stored.select("split", *presets.LR_FEATURES, presets.TARGET).write.mode("overwrite").partitionBy("split").option(
+    stored.write.partitionBy("split").option("header", True).csv(f"{base}/csv")
+    stored.select("split", *presets.LR_FEATURES, presets.TARGET).write.partitionBy("split").option(
         "header", True).csv(f"{base}/lr_csv")
-    stored.select("split", *presets.RF_FEATURES, presets.TARGET).write.mode("overwrite").partitionBy("split").option(
+    stored.select("split", *presets.RF_FEATURES, presets.TARGET).write.partitionBy("split").option(
         "header", True).csv(f"{base}/rf_csv")
-    stored.select("split", *presets.LR_FEATURES, presets.TARGET).write.mode("overwrite").partitionBy("split").parquet(
+    stored.select("split", *presets.LR_FEATURES, presets.TARGET).write.partitionBy("split").parquet(
         f"{base}/lr_parquet")
-    stored.select("split", *presets.RF_FEATURES, presets.TARGET).write.mode("overwrite").partitionBy("split").parquet(
+    stored.select("split", *presets.RF_FEATURES, presets.TARGET).write.partitionBy("split").parquet(
         f"{base}/rf_parquet")
     write_report(spark, f"{base}/_split_report", {
         "set_aside_null_label": unlabelled,
@@ -198,7 +200,7 @@ def train_warehouse_models(
           p["f1"], p["pred_positive_rate"]) for p in points],
         "model string, criterion string, threshold double, tpr double, fpr double, youden_j double, "
         "precision double, recall double, f1 double, pred_positive_rate double",
-    ).write.mode("overwrite").json(ops_path)
+    ).write.json(ops_path)
     report = spark.createDataFrame(
         rows, "model string, accuracy double, precision double, recall double, f1 double, roc_auc double, threshold double"
     )
@@ -233,13 +235,13 @@ def warehouse_cube_vs_forest(spark: SparkSession, root: str, out_dir: str | None
     scored = models.positive_probability(forest, test)
     stats = cube.group_prediction_stats(scored, presets.GROUP_DIMENSIONS, presets.TARGET, "probability", 0.5)
     joined = cube.cube_vs_model(top, stats, presets.GROUP_DIMENSIONS)
-    top.write.mode("overwrite").option("header", True).csv(f"{out}/reports/top_groups_csv")
-    joined.write.mode("overwrite").option("header", True).csv(f"{out}/reports/cube_vs_forest_csv")
+    top.write.option("header", True).csv(f"{out}/reports/top_groups_csv")
+    joined.write.option("header", True).csv(f"{out}/reports/cube_vs_forest_csv")
     return spark.read.parquet(_write_parquet(joined, f"{out}/reports/cube_vs_forest")).orderBy("rank")
 
 
 def _write_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 

@@ -1,7 +1,15 @@
-"""The stored star schema: one Parquet table per star table under a warehouse root."""
+"""The stored star schema: one Parquet table per star table under a warehouse root.
+
+A warehouse root either holds the tables directly, or holds versioned loads under
+``_loads/<time>-<id>/``, each committed by a marker file once all six tables are
+written.  Readers take the latest committed load, so a new load replaces the old one
+for readers without deleting anything, and a load that failed half way is never seen.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +20,41 @@ from vitalcube import presets
 STAR_TABLES = (*presets.STAR_DIMENSIONS, presets.FACT_TABLE)
 
 
+LOADS = "_loads"
+COMMITTED = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def new_load_dir(root: str) -> str:
+    """A fresh folder for one load under ``root``; names sort by load time."""
+    return f"{root.rstrip('/')}/{LOADS}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_load(spark: SparkSession, load_dir: str) -> None:
+    """Mark a load complete: readers see it from now on."""
+    fs, _, jvm = _fs(spark, load_dir)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{load_dir}/{COMMITTED}")).close()
+
+
+def current_root(spark: SparkSession, root: str) -> str:
+    """The folder holding the current tables of ``root``: its latest committed load,
+    or ``root`` itself when it holds no loads."""
+    fs, loads, jvm = _fs(spark, f"{root.rstrip('/')}/{LOADS}")
+    if not fs.exists(loads):
+        return root
+    names = sorted((st.getPath().getName() for st in fs.listStatus(loads) if st.isDirectory()), reverse=True)
+    for name in names:
+        candidate = f"{root.rstrip('/')}/{LOADS}/{name}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{candidate}/{COMMITTED}")):
+            return candidate
+    return root
+
+
 def star_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -28,7 +71,9 @@ def read_star_table(spark: SparkSession, root: str, name: str, require_rows: boo
 
 
 def read_star(spark: SparkSession, root: str, require_rows: bool = True) -> tuple[DataFrame, dict]:
-    """The stored fact and dimensions as (fact, {name: (frame, key, attributes)})."""
+    """The stored fact and dimensions as (fact, {name: (frame, key, attributes)}), from
+    the current load of ``root``."""
+    root = current_root(spark, root)
     fact = read_star_table(spark, root, presets.FACT_TABLE, require_rows)
     dims = {
         name: (read_star_table(spark, root, name, require_rows), key, attrs)
@@ -38,15 +83,17 @@ def read_star(spark: SparkSession, root: str, require_rows: bool = True) -> tupl
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Write one table, replacing an older one of the same name."""
+    """Write one table; fails if a table of that name is already there."""
     path = star_path(root, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 
 def write_star(dimensions: Mapping[str, DataFrame], fact: DataFrame, root: str) -> None:
-    """Replace the stored star table by table, dimensions first and the fact last, so a
-    fact is never visible before the keys it references."""
+    """Load the star as a new committed version under ``root``: dimensions, then the
+    fact, then the commit marker, so readers switch to it only once it is whole."""
+    load = new_load_dir(root)
     for name, dim in dimensions.items():
-        write_table(dim, root, name)
-    write_table(fact, root, presets.FACT_TABLE)
+        write_table(dim, load, name)
+    write_table(fact, load, presets.FACT_TABLE)
+    commit_load(fact.sparkSession, load)
