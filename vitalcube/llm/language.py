@@ -23,7 +23,7 @@ LEXICON_SIZE = 5_000
 NGRAM_LENGTHS = (1, 2, 3, 4)
 NGRAM_SLOTS = 1 << 16
 WINDOW = 64  # words labelled together
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 TRAINING_STEPS = 25
 LEAST_SCORE = 0.4  # a text with no language above this share is not kept
 
@@ -101,6 +101,10 @@ class LanguageTagger:
         self.known: dict[str, int] = {}
         self.rows = np.zeros((0, len(labels) + 1), np.float32)
 
+    def fresh(self) -> LanguageTagger:
+        """The same field without remembered words, so that they go with the task that uses it."""
+        return LanguageTagger(self.labels, self.ngrams, self.lexicon, self.entries, self.switch)
+
     def word_evidence(self, words: list[str]) -> np.ndarray:
         slots, starts = ngram_slots(words)
         each = sum(self.ngrams[s] for s in slots)
@@ -218,13 +222,18 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     get a row, an empty table gives none, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
-    return per_text(docs, "lang_pred string, score double", lambda: shared.value.languages)
+    return per_text(docs, "lang_pred string, score double", lambda: shared.value.fresh().languages)
 
 
 def with_known_language(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     """Rows of ``docs`` in which one language clearly leads; all columns unchanged."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
-    return keep_rows(docs, lambda: lambda texts: [score >= LEAST_SCORE for _, score in shared.value.languages(texts)])
+
+    def judge():
+        tagger = shared.value.fresh()
+        return lambda texts: [score >= LEAST_SCORE for _, score in tagger.languages(texts)]
+
+    return keep_rows(docs, judge)
 
 
 def held_out(doc_id: Column) -> Column:

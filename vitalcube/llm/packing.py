@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
+@lru_cache(maxsize=1)
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+
+
 class WordTokenizer:
     """Byte-level BPE that looks words up before it encodes them.
 
@@ -49,12 +57,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding(
-            "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+        self.encoding = byte_encoding(path)
         self.known = Remembered(self._plain)
 
     def _plain(self, word: str) -> bytes:
@@ -71,11 +74,6 @@ class WordTokenizer:
         return (self._whole(first) if first else b"") + b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def cut_lengths(n: int, capacity: int = CAPACITY) -> list[int]:
     """Piece lengths for a document of ``n`` tokens, each close to capacity / j for a whole j."""
     lengths = [capacity] * (n // capacity)
@@ -159,7 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
             packer.rows = []
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokenizer(tokenizer_path)
+        encoder = WordTokenizer(tokenizer_path)
         packer = HarmonicPacker(TaskContext.get().partitionId() << 40, capacity)
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()

@@ -14,7 +14,7 @@ CHARS_AT_ONCE = 2_000_000
 
 
 ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string()}
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 class Remembered(dict):

@@ -101,6 +101,10 @@ class ToxicityGrammar:
     def __setstate__(self, state: tuple) -> None:
         self.__init__(*state)
 
+    def fresh(self) -> ToxicityGrammar:
+        """The same grammar without remembered words, so that they go with the task that uses it."""
+        return ToxicityGrammar(self.terms, self.weights)
+
     def symbol(self, word: str) -> int:
         core = bare(word)
         insult = "=" + core in self.terms or any(core[:n] in self.terms for n in STEM_LENGTHS if len(core) >= n)
@@ -221,7 +225,7 @@ def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar) -> DataFrame:
     row, an empty table gives none, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
-    return per_text(docs, "score double, predicted int", lambda: shared.value.score)
+    return per_text(docs, "score double, predicted int", lambda: shared.value.fresh().score)
 
 
 def held_out(doc_id: Column) -> Column:
