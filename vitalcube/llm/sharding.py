@@ -1,7 +1,8 @@
 """Byte-balanced shards by Karmarkar-Karp differencing.
 
-Equal texts stay together.  Every bucket of groups is differenced on its own task into one
-partial partition; the partial partitions, a row of sums each, are then differenced once more.
+Equal texts stay together.  The few large groups are differenced first.  Every bucket of other
+groups is then differenced on its own task, together with its part of the large groups' load,
+so that it levels what they leave uneven.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ SHARDS = 24
 ROW_BYTES = 8  # stored besides the text
 GROUPS_PER_BUCKET = 20_000
 LARGEST_PIECE = 1 / 2  # of a shard; larger groups are split
-OWN_BUCKET = 1 / 16  # of a shard; groups from this size are differenced singly in the last step
+PLACED_FIRST = 1 / 16  # of a shard; groups above this size are placed before all others
 ROWS_PER_RUN = 50_000  # numbered by one window
 
 
@@ -59,10 +60,12 @@ def difference(partials: list[tuple[int, ...]]) -> list[np.ndarray]:
     return out
 
 
-def subsets_of(sizes: list[int], shards: int) -> np.ndarray:
-    """Differencing of single groups: the subset of each."""
-    empty = (0,) * (shards - 1)
-    return np.array([to[-1] for to in difference([(*empty, s) for s in sizes])])
+def assign(load: list[int], sizes: list[int]) -> list[int]:
+    """The shard of each group, such that the shards, which already bear ``load``, end up level."""
+    empty = (0,) * (len(load) - 1)
+    moved, *groups = difference([tuple(load), *[(*empty, s) for s in sizes]])
+    shard = np.argsort(moved)  # by where the loaded shard went
+    return [int(shard[to[-1]]) for to in groups]
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -84,25 +87,25 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     # At most shards / LARGEST_PIECE groups are that large.
     rows = rows.join(F.broadcast(large), "same", "left").withColumn("piece", F.coalesce(F.pmod(F.xxhash64("row"), "pieces"), F.lit(0)).cast("long")).drop("pieces")
     buckets = 1 + (n_groups or 0) // GROUPS_PER_BUCKET
-    number = F.xxhash64("same", "piece")
-    pieces = rows.groupBy("same", "piece").agg(F.sum("size").alias("bytes")).withColumn(
-        "bucket", F.when(F.col("bytes") > (total or 0) * OWN_BUCKET / shards, number).otherwise(F.pmod(number, F.lit(buckets))))
-
-    def partition(bucket: pd.DataFrame) -> pd.DataFrame:
+    pieces = checkpointed(rows.groupBy("same", "piece").agg(F.sum("size").alias("bytes")))
+    first = (total or 0) * PLACED_FIRST / shards
+    # At most shards / PLACED_FIRST pieces are that large.
+    big = pieces.filter(F.col("bytes") > first).orderBy("same", "piece").collect()
+    chosen, load = assign([0] * shards, [r.bytes for r in big]), [0] * shards
+    for r, shard in zip(big, chosen, strict=True):
+        load[shard] += r.bytes
+    share = [(x - min(load)) // buckets for x in load]
+
+    def place(bucket: pd.DataFrame) -> pd.DataFrame:
         bucket = bucket.sort_values(["same", "piece"], ignore_index=True)
-        return bucket.assign(subset=subsets_of(bucket["bytes"].tolist(), shards))
-
-    placed = checkpointed(pieces.groupBy("bucket").applyInPandas(partition, "same long, piece long, bytes long, bucket long, subset long"))
-    sums: dict[int, list[int]] = {}
-    for r in placed.groupBy("bucket", "subset").agg(F.sum("bytes").alias("bytes")).collect():
-        sums.setdefault(r.bucket, [0] * shards)[r.subset] = r.bytes
-    order = sorted(sums)
-    moves = difference([tuple(sums[b]) for b in order]) if order else []
-    shard_of = docs.sparkSession.createDataFrame(
-        [(b, k, int(to[k])) for b, to in zip(order, moves, strict=True) for k in range(shards)], "bucket long, subset long, shard int")
+        return bucket[["same", "piece"]].assign(shard=assign(share, bucket["bytes"].tolist()))
+
+    schema = "same long, piece long, shard int"
+    others = pieces.filter(F.col("bytes") <= first).groupBy(F.pmod(F.xxhash64("same", "piece"), F.lit(buckets)))
+    placed = others.applyInPandas(place, schema).unionByName(
+        docs.sparkSession.createDataFrame([(r.same, r.piece, k) for r, k in zip(big, chosen, strict=True)], schema))
     runs = max(8, n_rows // (shards * ROWS_PER_RUN))
-    placed = placed.join(F.broadcast(shard_of), ["bucket", "subset"]).select("same", "piece", "shard")
-    found = rows.join(placed, ["same", "piece"]).withColumn("run", F.pmod(F.xxhash64("row"), F.lit(runs)))
+    found = rows.join(checkpointed(placed), ["same", "piece"]).withColumn("run", F.pmod(F.xxhash64("row"), F.lit(runs)))
     counts = found.groupBy("shard", "run").agg(F.count("*").alias("n"))
     before = counts.select("shard", "run", (F.sum("n").over(Window.partitionBy("shard").orderBy("run")) - F.col("n")).alias("before"))
     nth = F.row_number().over(Window.partitionBy("shard", "run").orderBy("row"))

@@ -129,7 +129,7 @@ class ToxicityGrammar:
         return found
 
     def score(self, texts: list[str | None]) -> list[tuple[float, int]]:
-        evidence = np.log1p([self.labels(t) for t in texts]) @ self.weights[1:] + self.weights[0]
+        evidence = np.log2(1 + np.array([self.labels(t) for t in texts])) @ self.weights[1:] + self.weights[0]
         scores = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
         return [(float(s), int(s >= 0.5)) for s in scores]
 
@@ -186,9 +186,9 @@ def insulting_terms(texts: list[str], toxic: np.ndarray) -> set[str]:
 
 
 def fit_weights(counts: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, drawn towards 'every insult counts'."""
-    x = np.hstack([np.ones((len(counts), 1)), np.log1p(counts)])
-    prior = np.array([-2.0] + [3.0] * counts.shape[1])
+    """Logistic regression by Newton's method, drawn towards 'one insult or threat is enough'."""
+    x = np.hstack([np.ones((len(counts), 1)), np.log2(1 + counts)])
+    prior = np.array([-4.0] + [8.0] * counts.shape[1])
     w = prior.copy()
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
