@@ -260,3 +260,20 @@ def test_read_survey_csv_by_header_name(spark, scratch_dir):
     assert row.Age == 2.0 and row.BMI is None and row.Income == 1.0
     with pytest.raises(FileNotFoundError):
         read_survey_csv(spark, os.path.join(scratch_dir, "absent.csv"))
+
+
+def test_curves_without_scored_rows(spark):
+    rows = spark.createDataFrame([], "label long, score double, `Diabetes_binary` long")
+    scored = metrics.scored_rows(rows, "label", "score")
+    auc = metrics.roc_auc(scored).collect()
+    assert [(r.positives, r.negatives, r.roc_auc) for r in auc] == [(0, 0, None)]
+    curve = metrics.roc_curve(scored).collect()
+    assert [(r.threshold, r.tp, r.fp) for r in curve] == [(float("inf"), 0, 0)]
+
+
+def test_positions_over_many_ranges(spark):
+    from vitalcube.operators.ordering import dense_positions
+
+    df = spark.range(5000).selectExpr("(id * 7919) % 5000 as k", "id").repartition(7)
+    rows = dense_positions(df, ["k", "id"], ranges=2000).collect()
+    assert all(r.row_id == r.k for r in rows) and len(rows) == 5000

@@ -113,7 +113,7 @@ def roc_curve(df: DataFrame) -> DataFrame:
     """(threshold, tp, fp, tpr, fpr) at +infinity and at every distinct score, with
     points on straight segments kept."""
     pts = curve_points(df)
-    totals = pts.select("P", "N").limit(1)
+    totals = pts.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in ("P", "N")])
     top = totals.select(
         F.lit(INF).alias("threshold"), F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"), "P", "N"
     )
@@ -149,14 +149,17 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     g = _groups(group_cols)
     pts = curve_points(df, group_cols)
     pair = F.col("pos") * (F.col("N") - F.col("fp") + 0.5 * F.col("neg"))
-    out = pts.groupBy(*g).agg(
-        F.first("P").alias("positives"), F.first("N").alias("negatives"), F.sum(pair).alias("_vc_pairs")
+    # Without groups the aggregate gives a row even if nothing is scored.
+    keys = g if group_cols else []
+    out = pts.groupBy(*keys).agg(
+        *[F.coalesce(F.first(c), F.lit(0)).cast("long").alias(name) for c, name in (("P", "positives"), ("N", "negatives"))],
+        F.sum(pair).alias("_vc_pairs"),
     ).select(
-        *g, "positives", "negatives",
+        *keys, "positives", "negatives",
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_vc_pairs") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"),
     )
-    return out if group_cols else out.drop("_vc_all")
+    return out
 
 
 def f1_grid(points: int = 91, low: float = 0.05, high: float = 0.95) -> list[float]:

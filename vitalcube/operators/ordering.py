@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalcube.session import shuffle_partitions
+from vitalcube.session import checkpointed, shuffle_partitions
 
 _RANGE = "_vc_range"
 
@@ -76,22 +76,23 @@ def dense_positions(
 
     Positions are dense and unique.  Rows equal in every order column take consecutive
     positions in an unspecified order, so callers give a total order wherever rows that
-    tie on the key may differ elsewhere.  Ranges are cut on the first order column, so
-    it should not hold one value for a large share of rows.
+    tie on the key may differ elsewhere.
+
+    One shuffle sorts the rows by ranges; numbered inside their partition they are staged in
+    the shared folder, so that later reads agree, and the sizes of earlier partitions are added.
     """
-    n = ranges or shuffle_partitions(df.sparkSession)
-    key = _monotone_key(df, order_cols[0])
-    edges = _range_edges(df, key, n)
-    ranged = df.withColumn(_RANGE, _range_index(key, edges, False))
-    within = Window.partitionBy(_RANGE).orderBy(*_order_exprs(order_cols, False))
-    local = ranged.withColumn("_vc_local", F.row_number().over(within) - 1)
-    sizes = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_vc_n"))
+    order = _order_exprs(order_cols, False)
+    ordered = df.repartitionByRange(ranges or shuffle_partitions(df.sparkSession), *order).sortWithinPartitions(*order)
+    # The upper bits of the id are the partition, the lower 33 the place in it.
+    staged = checkpointed(ordered.withColumn("_vc_id", F.monotonically_increasing_id()))
+    located = staged.withColumns({_RANGE: F.shiftright("_vc_id", 33), "_vc_local": F.col("_vc_id").bitwiseAND(F.lit((1 << 33) - 1))})
+    sizes = located.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_vc_n"))
     before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_RANGE, F.coalesce(F.sum("_vc_n").over(before), F.lit(0)).alias("_vc_offset"))
     return (
-        local.join(F.broadcast(offsets), _RANGE)
+        located.join(F.broadcast(offsets), _RANGE)
         .withColumn(out_col, (F.col("_vc_offset") + F.col("_vc_local")).cast("long"))
-        .drop(_RANGE, "_vc_local", "_vc_offset")
+        .drop(_RANGE, "_vc_id", "_vc_local", "_vc_offset")
     )
 
 

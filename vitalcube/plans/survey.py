@@ -7,12 +7,12 @@ tables, and returns a lazy DataFrame unless it has to write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalcube import presets
 from vitalcube.operators import clean, cube, star
-from vitalcube.session import new_work_dir
+from vitalcube.session import checkpointed, new_work_dir
 from vitalcube.sources import tables
 
 # Source order of the survey extract: arrival time, then record number.
@@ -143,6 +143,17 @@ def survey_groups(spark: SparkSession, root: str, min_support: int = presets.GRO
     return cube.iceberg_groups(typed(spark, root), presets.GROUP_DIMENSIONS, presets.TARGET, min_support)
 
 
+def state_cube_top(spark: SparkSession, root: str, min_support: int = presets.STATE_CUBE_SUPPORT, top: int = presets.CUBE_TOP_N) -> DataFrame:
+    """The top cells of each state by positive rate, beside the state's number of rows."""
+    dims = [c for c in presets.STATE_CUBE_DIMENSIONS if c != "state_code"]
+    cells = checkpointed(state_cube(spark, root, min_support).filter("not state_code <=> 'ALL'"))
+    whole = cells.filter(" and ".join(f"{c} <=> 'ALL'" for c in dims)).select(F.col("state_code").alias("_state"), F.col("support").alias("state_support"))
+    order = Window.partitionBy("state_code").orderBy(F.desc_nulls_last("diabetes_rate"), F.desc("support"), *[F.asc_nulls_first(c) for c in dims])
+    ranked = cells.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
+    return ranked.join(whole, F.col("state_code").eqNullSafe(F.col("_state"))).select(
+        "state_code", "rank", *dims, "support", "positive_count", "diabetes_rate", "state_support")
+
+
 def state_cube(spark: SparkSession, root: str, min_support: int = presets.STATE_CUBE_SUPPORT) -> DataFrame:
     """Iceberg cube with the interview state as a dimension."""
     rows = typed(spark, root, keep=("response_id", "state_code"))

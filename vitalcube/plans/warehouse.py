@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,17 +97,19 @@ def stored_star_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_cube_top(
     spark: SparkSession, root: str, min_support: int = presets.CUBE_SUPPORT, top: int = presets.CUBE_TOP_N,
-    save_path: str | None = None,
+    save_path: str | None = None, dimensions: Sequence[str] = presets.CUBE_DIMENSIONS,
 ) -> DataFrame:
-    """Top cells of the iceberg cube over the flattened star; optionally store the
-    whole cube as a table, replacing an older one."""
+    """Top cells of the iceberg cube over the flattened star; optionally store the whole
+    cube under ``save_path`` as a new version, which replaces older ones for readers."""
     fact, dims = warehouse.read_star(spark, root)
-    flat = star.flatten_star(fact, dims, attributes=presets.CUBE_DIMENSIONS)
-    cells = cube.iceberg_cube(flat, presets.CUBE_DIMENSIONS, presets.TARGET, min_support)
+    flat = star.flatten_star(fact, dims, attributes=dimensions)
+    cells = cube.iceberg_cube(flat, dimensions, presets.TARGET, min_support)
     if save_path:
-        cells.write.parquet(save_path)
-        cells = spark.read.parquet(save_path)
-    return cube.top_cells(cells, presets.CUBE_DIMENSIONS, top)
+        load = warehouse.new_load_dir(save_path)
+        warehouse.write_table(cells, load, "cube")
+        warehouse.commit_load(spark, load)
+        cells = warehouse.read_star_table(spark, warehouse.current_root(spark, save_path), "cube", require_rows=False)
+    return cube.top_cells(cells, dimensions, top)
 
 
 # ---------------------------------------------------------------- split
@@ -218,7 +222,9 @@ def read_operating_points(spark: SparkSession, path: str, default: float = prese
     """Stored operating points; a missing store yields the default threshold."""
     try:
         return spark.read.json(path)
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([("*", "default", default)], "model string, criterion string, threshold double")
 
 
