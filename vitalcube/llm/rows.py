@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Texts are handled in groups of about this many characters, so that a task's memory does
 # not depend on how many rows an Arrow batch holds.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
 
 
 ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string()}
