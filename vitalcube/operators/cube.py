@@ -7,7 +7,7 @@ other dimensions rolled up and rendered as ``'ALL'``.  Each cell carries ``suppo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -209,15 +209,43 @@ def group_prediction_stats(
     )
 
 
-def cube_vs_model(top_groups: DataFrame, stats: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """Left-join prediction statistics to ranked groups on the group values, NULL
-    matching NULL; groups without statistics get NULLs.  Rank order is kept."""
+def beside_predictions(groups: DataFrame, stats: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Left-join prediction statistics to groups on the group values, NULL matching NULL;
+    groups without statistics get NULLs."""
     renamed = stats.select(*[F.col(d).alias(f"_vc_s_{d}") for d in dims], "n", "actual_rate", "pred_proba_mean", "pred_label_rate")
     cond = None
     for d in dims:
-        term = top_groups[d].eqNullSafe(renamed[f"_vc_s_{d}"])
+        term = groups[d].eqNullSafe(renamed[f"_vc_s_{d}"])
         cond = term if cond is None else cond & term
-    joined = top_groups.join(broadcast_if_small(renamed), cond, "left")
-    return joined.select(
-        *top_groups.columns, "n", "actual_rate", "pred_proba_mean", "pred_label_rate"
-    ).orderBy("rank")
+    joined = groups.join(broadcast_if_small(renamed), cond, "left")
+    return joined.select(*groups.columns, "n", "actual_rate", "pred_proba_mean", "pred_label_rate")
+
+
+def cube_vs_model(top_groups: DataFrame, stats: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Ranked groups beside their prediction statistics, in rank order."""
+    return beside_predictions(top_groups, stats, dims).orderBy("rank")
+
+
+def cube_change(
+    df: DataFrame, dims: Sequence[str], periods: Mapping[str, Column], measure: str = presets.TARGET,
+    min_support: int = presets.CUBE_SUPPORT,
+) -> DataFrame:
+    """Cells of the cube in two periods side by side, kept if either reaches ``min_support``.
+
+    ``periods`` maps each period's name to the condition that its rows meet, earlier first.
+    Both are counted in one pass, so a cell without rows in one of them has support 0 there.
+    """
+    _check(df, dims, measure, min_support)
+    y, (before, after) = _label(measure), periods
+    counts = {}
+    for name, rows in periods.items():
+        counts |= {f"_vc_rows_{name}": F.count_if(rows), f"_vc_labelled_{name}": F.count(F.when(rows, y)), f"_vc_sum_{name}": F.sum(F.when(rows, y))}
+    base = df.filter(periods[before] | periods[after]).groupBy(*dims).agg(*[v.alias(k) for k, v in counts.items()])
+    cells = base.cube(*dims).agg(*[F.grouping(d).alias(f"_vc_g_{i}") for i, d in enumerate(dims)], *[F.sum(k).alias(k) for k in counts])
+    rates = {name: F.try_divide(f"_vc_sum_{name}", f"_vc_labelled_{name}") for name in periods}
+    return cells.filter(F.greatest(f"_vc_rows_{before}", f"_vc_rows_{after}") >= min_support).select(
+        *[F.when(F.col(f"_vc_g_{i}") == 1, F.lit(ALL)).otherwise(F.col(d).cast("string")).alias(d) for i, d in enumerate(dims)],
+        *[F.col(f"_vc_rows_{name}").alias(f"support_{name}") for name in periods],
+        *[rate.alias(f"rate_{name}") for name, rate in rates.items()],
+        (rates[after] - rates[before]).alias("rate_change"),
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalcube import presets
+from vitalcube.functions.clean import in_year
 from vitalcube.operators import clean, cube, star
 from vitalcube.session import checkpointed, new_work_dir
 from vitalcube.sources import tables
@@ -143,6 +144,12 @@ def survey_groups(spark: SparkSession, root: str, min_support: int = presets.GRO
     return cube.iceberg_groups(typed(spark, root), presets.GROUP_DIMENSIONS, presets.TARGET, min_support)
 
 
+def cube_change_by_year(spark: SparkSession, root: str, years: tuple[int, int] = (2015, 2016), min_support: int = presets.CUBE_SUPPORT) -> DataFrame:
+    """How each cube cell's size and positive rate changed between two years of interviews."""
+    rows = typed(spark, root, keep=("interview_date",))
+    return cube.cube_change(rows, presets.CUBE_DIMENSIONS, {str(y): in_year("interview_date", y) for y in years}, presets.TARGET, min_support)
+
+
 def state_cube_top(spark: SparkSession, root: str, min_support: int = presets.STATE_CUBE_SUPPORT, top: int = presets.CUBE_TOP_N) -> DataFrame:
     """The top cells of each state by positive rate, beside the state's number of rows."""
     dims = [c for c in presets.STATE_CUBE_DIMENSIONS if c != "state_code"]

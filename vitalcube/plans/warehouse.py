@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitalcube import presets
 from vitalcube.functions.scoring import prepared_measure, stored_params
 from vitalcube.operators import clean, cube, metrics, models, rules, split, star
+from vitalcube.operators.features import MedianImputer, QuantileClipper, StandardScaler
 from vitalcube.plans.evaluation import stored_threshold
 from vitalcube.plans.intake import RULE_OUTPUT
 from vitalcube.plans.training import FOREST_DEPTH, FOREST_TREES
@@ -95,20 +96,44 @@ def stored_star_integrity(spark: SparkSession, root: str) -> DataFrame:
     return star.star_integrity(fact, presets.FACT_TABLE, presets.FACT_ID, dims)
 
 
+def warehouse_cube(spark: SparkSession, root: str, dimensions: Sequence[str], min_support: int) -> DataFrame:
+    """The iceberg cube over the flattened star; fails if a star table is missing or empty."""
+    known = {a for _, attributes in presets.STAR_DIMENSIONS.values() for a in attributes}
+    unknown = [d for d in dimensions if d not in known]
+    if not dimensions or unknown:
+        raise ValueError(f"unknown dimensions: {', '.join(unknown)}" if unknown else "no dimensions given")
+    fact, dims = warehouse.read_star(spark, root)
+    return cube.iceberg_cube(star.flatten_star(fact, dims, attributes=dimensions), dimensions, presets.TARGET, min_support)
+
+
+def save_warehouse_cube(
+    spark: SparkSession, root: str, table: str, dimensions: Sequence[str] = presets.CUBE_DIMENSIONS, min_support: int = presets.CUBE_SUPPORT,
+) -> DataFrame:
+    """Save the cube under the path ``table`` and return what readers find there.
+
+    The cube is a new version that replaces older ones for readers once it is whole.  After a
+    failure they still find the earlier cube.
+    """
+    cells = warehouse_cube(spark, root, dimensions, min_support)
+    load = warehouse.new_load_dir(table)
+    warehouse.write_table(cells, load, "cube")
+    warehouse.commit_load(spark, load)
+    return saved_cube(spark, table)
+
+
+def saved_cube(spark: SparkSession, table: str) -> DataFrame:
+    """The latest cube saved under the path ``table``."""
+    return warehouse.read_star_table(spark, warehouse.current_root(spark, table), "cube", require_rows=False)
+
+
 def warehouse_cube_top(
     spark: SparkSession, root: str, min_support: int = presets.CUBE_SUPPORT, top: int = presets.CUBE_TOP_N,
     save_path: str | None = None, dimensions: Sequence[str] = presets.CUBE_DIMENSIONS,
 ) -> DataFrame:
-    """Top cells of the iceberg cube over the flattened star; optionally store the whole
-    cube under ``save_path`` as a new version, which replaces older ones for readers."""
-    fact, dims = warehouse.read_star(spark, root)
-    flat = star.flatten_star(fact, dims, attributes=dimensions)
-    cells = cube.iceberg_cube(flat, dimensions, presets.TARGET, min_support)
-    if save_path:
-        load = warehouse.new_load_dir(save_path)
-        warehouse.write_table(cells, load, "cube")
-        warehouse.commit_load(spark, load)
-        cells = warehouse.read_star_table(spark, warehouse.current_root(spark, save_path), "cube", require_rows=False)
+    """Top cells of the iceberg cube over the flattened star; with ``save_path`` the whole
+    cube is saved there first."""
+    cells = save_warehouse_cube(spark, root, save_path, dimensions, min_support) if save_path else warehouse_cube(
+        spark, root, dimensions, min_support)
     return cube.top_cells(cells, dimensions, top)
 
 
@@ -157,6 +182,34 @@ def warehouse_split(spark: SparkSession, root: str, out_dir: str | None = None)
     return stored.select(presets.FACT_ID, presets.TARGET, "split")
 
 
+def warehouse_model_sets(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The split star with its measures prepared for both models, with statistics of the train rows.
+
+    ``lr_`` measures are scaled; ``rf_`` ones have medians for missing values and are clipped.
+    Also written: each model's train and test set as CSV, the fitted preparation, and the train
+    rows' statistics before and after it.
+    """
+    out = out_dir or new_work_dir(spark, "model-sets")
+    stored, measures = split_flattened(spark, root, out), list(presets.DEFAULT_MEASURES)
+    train = stored.filter("split = 'train'")
+    scaler, imputer = StandardScaler(measures).fit(train), MedianImputer(measures).fit(train)
+    clipper = QuantileClipper(measures).fit(imputer.transform(train))
+    prepare = {"logistic": PipelineModel([scaler]), "forest": PipelineModel([imputer, clipper])}
+    for name, features in (("logistic", presets.LR_FEATURES), ("forest", presets.RF_FEATURES)):
+        prepare[name].write().save(f"{out}/preparation/{name}")
+        ready = prepare[name].transform(stored).select("split", *features, presets.TARGET)
+        ready.write.partitionBy("split").option("header", True).csv(f"{out}/sets/{name}_csv")
+    scaled = prepare["logistic"].transform(stored.withColumns({f"raw_{c}": F.col(c) for c in measures}))
+    renamed = scaled.withColumnsRenamed({c: f"lr_{c}" for c in measures}).withColumns({c: F.col(f"raw_{c}") for c in measures})
+    both = prepare["forest"].transform(renamed).withColumnsRenamed({c: f"rf_{c}" for c in measures})
+    forms = [f"{form}_{c}" for form in ("raw", "lr", "rf") for c in measures]
+    statistics = both.filter("split = 'train'").agg(*[
+        F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_pop(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max")).alias(c)
+        for c in forms])
+    statistics.write.json(f"{out}/sets/train_statistics")
+    return both.select(presets.FACT_ID, presets.TARGET, "split", *forms[len(measures):])
+
+
 # ---------------------------------------------------------------- train and evaluate
 
 @dataclass
@@ -246,6 +299,42 @@ def warehouse_cube_vs_forest(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.parquet(_write_parquet(joined, f"{out}/reports/cube_vs_forest")).orderBy("rank")
 
 
+def warehouse_models_by_group(
+    spark: SparkSession, root: str, out_dir: str | None = None, dimensions: Sequence[str] = presets.GROUP_DIMENSIONS,
+    min_support: int = presets.GROUP_SUPPORT, top: int | None = None, which: Sequence[str] = ("logistic", "forest"),
+    threshold: float | None = None,
+) -> DataFrame:
+    """Each large group of the flattened star beside both stored models' test-set predictions.
+
+    Models and thresholds are read back from storage: a missing model fails the job, a missing
+    threshold counts as 0.5, and ``threshold`` replaces the stored ones.  ``top`` keeps the
+    groups with the highest rates.  Groups and comparison are also written as CSV.
+    """
+    out = out_dir or new_work_dir(spark, "models-by-group")
+    trained, _ = train_warehouse_models(spark, root, out, which=tuple(which))
+    groups = cube.iceberg_groups(flatten_stored_star(spark, root), dimensions, presets.TARGET, min_support)
+    if top:
+        groups = cube.top_cells(groups, dimensions, top).drop("rank")
+    groups = spark.read.parquet(_write_parquet(groups, f"{out}/reports/groups"))
+    points = {p["model"]: p["threshold"] for p in read_operating_points(spark, trained.operating_points_path).collect()}
+    test = trained.split.filter(F.col("split") == "test")
+    parts = []
+    for name, path in (("logistic", trained.logistic_path), ("forest", trained.forest_path)):
+        if name not in which:
+            continue
+        cut = threshold if threshold is not None else points.get(name, presets.DEFAULT_THRESHOLD)
+        scored = models.positive_probability(PipelineModel.load(path), test).filter("probability is not null")
+        stats = cube.group_prediction_stats(scored, dimensions, presets.TARGET, "probability", cut)
+        parts.append(cube.beside_predictions(groups, stats, dimensions).select(
+            *dimensions, F.lit(name).alias("model"), "support", "diabetes_rate", F.lit(float(cut)).alias("threshold"),
+            F.coalesce("n", F.lit(0)).alias("n"), "actual_rate", "pred_proba_mean", "pred_label_rate"))
+    compared = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    compared = spark.read.parquet(_write_parquet(compared, f"{out}/reports/models_by_group"))
+    groups.write.option("header", True).csv(f"{out}/reports/groups_csv")
+    compared.write.option("header", True).csv(f"{out}/reports/models_by_group_csv")
+    return compared
+
+
 def _write_parquet(df: DataFrame, path: str) -> str:
     df.write.parquet(path)
     return path
@@ -337,7 +426,7 @@ def assess_intake_forms(
 
 
 __all__ = [
-    "star_etl", "flatten_stored_star", "stored_star_integrity", "warehouse_cube_top", "warehouse_split",
-    "warehouse_train_and_evaluate", "warehouse_cube_vs_forest", "warehouse_evaluation_report",
+    "star_etl", "flatten_stored_star", "stored_star_integrity", "warehouse_cube_top", "save_warehouse_cube", "saved_cube", "warehouse_split", "warehouse_model_sets",
+    "warehouse_train_and_evaluate", "warehouse_cube_vs_forest", "warehouse_models_by_group", "warehouse_evaluation_report",
     "assess_intake_forms", "RULE_OUTPUT",
 ]
