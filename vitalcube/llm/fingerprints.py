@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalcube.llm.rows import Remembered, text_groups
+from vitalcube.llm.rows import Remembered
 
 CHAIN = 2  # content words in a signature
 
@@ -36,6 +36,8 @@ te ya y
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ANCHOR = 1  # low bit of a word's code
 
+ROWS_AT_ONCE = 256  # texts turned into Python strings together
+
 
 class SpotSignatures:
     """Computes fingerprints; remembers the codes of words."""
@@ -104,15 +106,14 @@ def fingerprint_texts(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spots, latest = SpotSignatures(), {}
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             columns = list(batch.columns)
             lists = [batch.column(i).to_pylist() for i in at]
             prints: list[list[str]] = [[] for _ in at]
-            for group in text_groups(lists[0]):
-                for row in zip(*(x[group] for x in lists), strict=True):
-                    latest = {t: latest[t] if t in latest else as_text(spots.signatures(t)) for t in row}
-                    for out, t in zip(prints, row, strict=True):
-                        out.append(latest[t])
+            for row in zip(*lists, strict=True):
+                latest = {t: latest[t] if t in latest else as_text(spots.signatures(t)) for t in row}
+                for out, t in zip(prints, row, strict=True):
+                    out.append(latest[t])
             for i, out in zip(at, prints, strict=True):
                 columns[i] = pa.array(out, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
