@@ -8,6 +8,8 @@ other dimensions rolled up and rendered as ``'ALL'``.  Each cell carries ``suppo
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,14 +133,12 @@ def iceberg_cube_pruned(
         rolled = frontier.withColumn(d, F.lit(None).cast(df.schema[d].dataType)).groupBy(
             "_vc_mask", *dims
         ).agg(*sums)
-        # Refined copy: keep only cells (mask, decided values) that reach support.
-        cell = Window.partitionBy("_vc_mask", *decided)
-        refined = (
-            frontier.withColumn("_vc_cell", F.sum("_vc_rows").over(cell))
-            .filter(F.col("_vc_cell") >= min_support)
-            .drop("_vc_cell")
-            .withColumn("_vc_mask", F.col("_vc_mask").bitwiseOR(F.lit(1 << i)))
-        )
+        # Refined copy: keep only cells (mask, decided values) that reach support.  Their sums
+        # are partially aggregated, so no task sees all tuples of a large cell.
+        cells = frontier.groupBy("_vc_mask", *decided).agg(F.sum("_vc_rows").alias("_vc_cell")).filter(
+            F.col("_vc_cell") >= min_support).select(*[F.col(c).alias(f"_vc_c_{c}") for c in ("_vc_mask", *decided)])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_vc_c_{c}")) for c in ("_vc_mask", *decided)])
+        refined = frontier.join(cells, same, "left_semi").withColumn("_vc_mask", F.col("_vc_mask").bitwiseOR(F.lit(1 << i)))
         # The two copies differ in the round's mask bit, and each is unique per
         # (mask, dimensions), so the union needs no re-aggregation.
         frontier = rolled.unionByName(refined)

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalcube.operators.ordering import running_totals
-from vitalcube.session import broadcast_if_small, checkpointed
+from vitalcube.operators.ordering import join_values, running_totals
+from vitalcube.session import checkpointed
 
 INF = float("inf")
 
@@ -100,7 +100,7 @@ def curve_points(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     g = _groups(group_cols)
     if group_cols:
         totals = counts.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-        cum = cum.join(broadcast_if_small(totals), g)
+        cum = join_values(cum, totals, g)
     else:
         row = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).collect()[0]
         cum = cum.withColumns({"P": F.lit(row["P"] or 0).cast("long"), "N": F.lit(row["N"] or 0).cast("long")})
@@ -162,6 +162,21 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     return out
 
 
+def quality_by_group(df: DataFrame, threshold: float, group_cols: Sequence[str]) -> DataFrame:
+    """Per group: confusion counts and metrics at ``score >= threshold``, positives, negatives and exact ROC AUC.
+
+    All come from the counts per distinct score, so the scored rows are read once.
+    """
+    on = F.col("score") >= threshold
+    pair = F.col("pos") * (F.col("N") - F.col("fp") + 0.5 * F.col("neg"))
+    counts = curve_points(df, group_cols).groupBy(*group_cols).agg(
+        *[F.sum(F.when(rows, F.col(c)).otherwise(0)).alias(name)
+          for name, c, rows in (("tp", "pos", on), ("fp", "neg", on), ("fn", "pos", ~on), ("tn", "neg", ~on))],
+        F.first("P").alias("positives"), F.first("N").alias("negatives"), F.sum(pair).alias("_vc_pairs"))
+    auc = F.try_divide(F.col("_vc_pairs"), F.col("positives") * F.col("negatives"))
+    return counts.select(*group_cols, "tp", "fp", "fn", "tn", *metric_columns(), "positives", "negatives", auc.alias("roc_auc"))
+
+
 def f1_grid(points: int = 91, low: float = 0.05, high: float = 0.95) -> list[float]:
     """Thresholds i * ((high - low) / (points - 1)) + low in double arithmetic."""
     step = (high - low) / (points - 1)

@@ -1,67 +1,24 @@
 """Global order without a single task.
 
-``Window.orderBy`` with no partition moves every row to one task.  These helpers
-split the order key into ranges instead: range edges come from one approximate
-quantile pass, each row's range is a deterministic expression of its key (so every
-re-evaluation, retry or second branch of a plan agrees), rows are numbered or totalled
-inside their range, and the totals of earlier ranges — a table with one row per range —
-are broadcast as offsets.
+``Window.orderBy`` with no partition moves every row to one task.  These helpers deal the
+rows by ranges of the order columns instead, stage them, number or total them inside their
+range, and add the totals of earlier ranges, a table with about one row per range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from vitalcube.session import checkpointed, shuffle_partitions
+from vitalcube.session import broadcast_if_small, checkpointed, shuffle_partitions
 
 _RANGE = "_vc_range"
 
 
-def _monotone_key(df: DataFrame, name: str) -> Column:
-    """A numeric key that never decreases as ``name`` increases."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c)
-    if isinstance(dtype, T.NumericType):
-        return c.cast("double")
-    raise TypeError(f"cannot range-split on column {name} of type {dtype.simpleString()}")
-
-
-def _range_edges(df: DataFrame, key: Column, ranges: int) -> list[float]:
-    """Sorted distinct approximate quantile edges splitting ``key`` into ``ranges``."""
-    if ranges <= 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    sample = df.select(key.alias("_vc_k")).filter(F.col("_vc_k").isNotNull() & ~F.isnan("_vc_k"))
-    edges = sample.approxQuantile("_vc_k", probs, 1.0 / (4 * ranges))
-    return sorted(set(edges))
-
-
-def _range_index(key: Column, edges: list[float], descending: bool) -> Column:
-    """Index of the range holding ``key`` (0 comes first in the requested order), as a
-    balanced tree of comparisons against the literal edges."""
-    count = len(edges) + 1
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < F.lit(edges[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    ascending = build(0, count - 1)
-    if descending:
-        # NaN sorts above every number in Spark, and NULL goes last when descending.
-        return F.when(key.isNull(), F.lit(count - 1)).when(F.isnan(key), F.lit(0)).otherwise(count - 1 - ascending)
-    return F.when(key.isNull(), F.lit(0)).when(F.isnan(key), F.lit(count - 1)).otherwise(ascending)
-
-
 def _order_exprs(order_cols: Sequence[str], descending: bool) -> list[Column]:
     return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order_cols]
 
@@ -96,6 +53,13 @@ def dense_positions(
     )
 
 
+def join_values(df: DataFrame, lookup: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Inner join on equal ``columns``, NULL equal to NULL; ``lookup`` is broadcast after a size check."""
+    right = broadcast_if_small(lookup.withColumnsRenamed({c: f"_vc_on_{c}" for c in columns}))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_vc_on_{c}")) for c in columns])
+    return df.join(right, same).drop(*[f"_vc_on_{c}" for c in columns])
+
+
 def running_totals(
     df: DataFrame,
     order_col: str,
@@ -108,15 +72,13 @@ def running_totals(
     same ``partition_cols`` that come at or before this row in ``order_col`` order.
 
     ``df`` must hold one row per (``partition_cols``, ``order_col``); aggregate first.
+    Rows are dealt by ranges of both, staged in the shared folder so that later reads agree,
+    and summed within their range; then come the totals of the group's earlier ranges.
     """
-    n = ranges or shuffle_partitions(df.sparkSession)
-    key = _monotone_key(df, order_col)
-    edges = _range_edges(df, key, n)
-    ranged = df.withColumn(_RANGE, _range_index(key, edges, descending))
     order = _order_exprs([order_col], descending)
-    within = Window.partitionBy(_RANGE, *partition_cols).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    dealt = df.repartitionByRange(ranges or shuffle_partitions(df.sparkSession), *_order_exprs(partition_cols, False), *order)
+    ranged = checkpointed(dealt.withColumn(_RANGE, F.spark_partition_id()))
+    within = Window.partitionBy(_RANGE, *partition_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(c).over(within).alias(f"_vc_local_{c}") for c in sum_cols])
     totals = ranged.groupBy(_RANGE, *partition_cols).agg(*[F.sum(c).alias(f"_vc_tot_{c}") for c in sum_cols])
     earlier = Window.partitionBy(*partition_cols).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
@@ -124,8 +86,7 @@ def running_totals(
         _RANGE, *partition_cols,
         *[F.coalesce(F.sum(f"_vc_tot_{c}").over(earlier), F.lit(0)).alias(f"_vc_off_{c}") for c in sum_cols],
     )
-    joined = local.join(F.broadcast(offsets), [_RANGE, *partition_cols])
-    return joined.select(
+    return join_values(local, offsets, [_RANGE, *partition_cols]).select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_vc_local_{c}") + F.col(f"_vc_off_{c}")).alias(f"cum_{c}") for c in sum_cols],
     )

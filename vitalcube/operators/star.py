@@ -37,14 +37,6 @@ def build_dimension(
     return keyed.select(key, *attributes)
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, columns: Sequence[str]):
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def lookup_keys(
     df: DataFrame,
     dimensions: Mapping[str, tuple[DataFrame, str, Sequence[str]]],
@@ -138,13 +130,3 @@ def star_integrity(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def star_frames(spark, root: str, reader) -> tuple[DataFrame, dict]:
-    """The stored fact and dimensions under ``root`` as (fact, {name: (dim, key, attrs)})."""
-    fact = reader(spark, root, presets.FACT_TABLE)
-    dims = {
-        name: (reader(spark, root, name), key, attrs)
-        for name, (key, attrs) in presets.STAR_DIMENSIONS.items()
-    }
-    return fact, dims

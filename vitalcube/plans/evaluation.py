@@ -107,24 +107,19 @@ def logistic_model_comparison(spark: SparkSession, root: str) -> DataFrame:
         ])).alias("m"),
     ).select(presets.TARGET, "m.model", "m.probability")
     scored = metrics.scored_rows(stacked, presets.TARGET, "probability")
-    cls = metrics.classification_metrics(scored, _at_half(), ["model"])
-    auc = metrics.roc_auc(scored, ["model"])
-    wide = cls.join(auc, "model", "left")
-    names = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+    models = spark.createDataFrame([(m,) for m in ids], "model string")
+    wide = models.join(metrics.quality_by_group(scored, 0.5, ["model"]), "model", "left")
+    # A model without scored rows has ratios of 0, as any zero denominator gives, and no AUC.
+    values = {n: F.coalesce(n, F.lit(0.0)) for n in ("accuracy", "precision", "recall", "f1")} | {"roc_auc": F.col("roc_auc")}
     return wide.select("model", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names
+        F.struct(F.lit(n).alias("metric"), v.cast("double").alias("value")) for n, v in values.items()
     ])).alias("x")).select("model", "x.metric", "x.value")
 
 
 def logistic_metrics_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Per state: scored rows, positives, accuracy at 0.5 and ROC AUC."""
-    scored = _scored(spark, root, keep=("state_code",))
-    acc = scored.groupBy("state_code").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positives"),
-        F.avg((_at_half() == F.col("label")).cast("double")).alias("accuracy"),
-    )
-    auc = metrics.roc_auc(scored, ["state_code"]).select("state_code", "roc_auc")
-    return acc.join(auc, "state_code", "left").select("state_code", "rows", "positives", "accuracy", "roc_auc")
+    states = metrics.quality_by_group(_scored(spark, root, keep=("state_code",)), 0.5, ["state_code"])
+    return states.select("state_code", (F.col("positives") + F.col("negatives")).alias("rows"), "positives", "accuracy", "roc_auc")
 
 
 def logistic_group_stats(spark: SparkSession, root: str) -> DataFrame:

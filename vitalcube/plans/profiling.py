@@ -72,7 +72,7 @@ def survey_bmi_density(spark: SparkSession, root: str) -> DataFrame:
 def survey_eda_report(spark: SparkSession, root: str) -> DataFrame:
     """One long table (section, column, item, value) gathering the profiles: column
     counts, numeric summaries, class balance, target correlations, value shares,
-    per-class counts and histograms."""
+    per-class counts, histograms, the correlation matrix and the density of BMI in each class."""
     src = _survey(spark, root)
 
     def rows(df: DataFrame, section: str, column, item, value) -> DataFrame:
@@ -105,6 +105,10 @@ def survey_eda_report(spark: SparkSession, root: str) -> DataFrame:
     parts.append(rows(ct, "count_by_target", "column", F.concat_ws("|", F.col("value").cast("string"), F.col("label").cast("string")), F.col("n")))
     hist = profile.histogram(src, presets.MEASURES, 30)
     parts.append(rows(hist, "histogram", "column", F.col("bin"), F.col("n")))
+    matrix = profile.correlation_matrix(src, presets.SURVEY_COLUMNS)
+    parts.append(rows(matrix, "correlation", "col_a", F.col("col_b"), F.col("corr")))
+    density = profile.kernel_density(src, "BMI", presets.TARGET, 200)
+    parts.append(rows(density, "density_by_target", F.lit("BMI"), F.concat_ws("|", F.col("label"), F.round("x", 4)), F.col("density")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

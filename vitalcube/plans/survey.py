@@ -63,19 +63,17 @@ def approx_measure_bounds(spark: SparkSession, root: str) -> DataFrame:
     return clean.approx_quantile_bounds(typed(spark, root), list(presets.MEASURES))
 
 
+def stored_clip_bounds(spark: SparkSession, root: str, model_id: str = presets.FOREST_MODEL_ID) -> dict:
+    """The (low, high) clip bounds stored for a model's measures; a null or NaN bound is open."""
+    params = tables.model_params(spark, root).filter((F.col("model_id") == model_id) & F.col("feature").isin(list(presets.MEASURES)))
+    sides = [F.nanvl(c, F.lit(None)).alias(c) for c in ("clip_low", "clip_high")]
+    return {r.feature: (r.clip_low, r.clip_high) for r in params.dropDuplicates(["feature"]).select("feature", *sides).collect()}
+
+
 def clip_to_stored_bounds(spark: SparkSession, root: str, model_id: str = presets.FOREST_MODEL_ID) -> DataFrame:
     """Measures clipped to the stored clip bounds of a model's parameter rows."""
-    params = tables.model_params(spark, root).filter(F.col("model_id") == model_id)
-    rows = params.dropDuplicates(["feature"]).select("feature", "clip_low", "clip_high").collect()
-    bounds = {
-        r["feature"]: (
-            None if r["clip_low"] is None or r["clip_low"] != r["clip_low"] else r["clip_low"],
-            None if r["clip_high"] is None or r["clip_high"] != r["clip_high"] else r["clip_high"],
-        )
-        for r in rows if r["feature"] in presets.MEASURES
-    }
     measures = typed(spark, root).select("response_id", *presets.MEASURES)
-    return clean.winsorize(measures, bounds)
+    return clean.winsorize(measures, stored_clip_bounds(spark, root, model_id))
 
 
 def cleaned_survey(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -89,11 +88,26 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def write_star(dimensions: Mapping[str, DataFrame], fact: DataFrame, root: str) -> None:
-    """Load the star as a new committed version under ``root``: dimensions, then the
-    fact, then the commit marker, so readers switch to it only once it is whole."""
-    load = new_load_dir(root)
-    for name, dim in dimensions.items():
-        write_table(dim, load, name)
-    write_table(fact, load, presets.FACT_TABLE)
-    commit_load(fact.sparkSession, load)
+def _additions(root: str) -> str:
+    return f"{root.rstrip('/')}/_additions"
+
+
+def new_addition_dir(root: str, load_id: int) -> str:
+    """A fresh folder for one attempt at load ``load_id`` of a star that grows load by load."""
+    return new_load_dir(f"{_additions(root)}/{load_id}")
+
+
+def addition_stored(spark: SparkSession, root: str, load_id: int) -> bool:
+    """Whether an attempt at load ``load_id`` was committed."""
+    folder = f"{_additions(root)}/{load_id}"
+    return current_root(spark, folder) != folder
+
+
+def read_additions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Table ``name`` over all committed loads, or None before the first."""
+    fs, additions, _ = _fs(spark, _additions(root))
+    if not fs.exists(additions):
+        return None
+    folders = [f"{_additions(root)}/{st.getPath().getName()}" for st in fs.listStatus(additions)]
+    committed = [current for f in folders if (current := current_root(spark, f)) != f]
+    return spark.read.parquet(*[star_path(c, name) for c in committed]) if committed else None
