@@ -70,6 +70,15 @@ def test_items_are_found_within_their_edit_budget(spark):
     assert {r.doc_id for r in decontamination.without_benchmark_items(docs, bench).collect()} == {2, 3, 4}
 
 
+def test_items_near_the_start_of_a_text_are_found():
+    item = decontamination.normalized(prose(4, 20))
+    search = decontamination.ItemSearch([(7, item)])
+    cut = len(item) // (search.budget(0) + 1)
+    texts = [item, "so " + item, item + " end", "of it " + item[:-3], item[cut:2 * cut] + item]
+    assert [[i for i, _ in search.found(t)] for t in texts] == [[7]] * 5
+    assert list(search.found(item)) == [(7, 0)]
+
+
 def test_bit_parallel_distance_is_the_edit_distance():
     def slow(item, text):
         row = [0] * (len(text) + 1)

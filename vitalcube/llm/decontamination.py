@@ -81,19 +81,18 @@ class ItemSearch:
         """Each item found and its least distance seen first within budget."""
         if not self.items:
             return
-        text, done, seen = normalized(text), set(), {}
+        text, done, tried = normalized(text), set(), set()
         for at, places in self.pieces.iter(text):
             for k, end in places:
                 budget, length = self.budget(k), len(self.items[k][1])
                 begin = at + 1 - end - budget
-                if k in done or begin <= seen.get(k, -1):
+                if k in done or (k, begin) in tried:
                     continue
+                tried.add((k, begin))  # another piece may lead to the same place
                 distance = self.distance(k, text[max(0, begin): begin + length + 2 * budget])
                 if distance <= budget:
                     done.add(k)
                     yield self.items[k][0], distance
-                else:
-                    seen[k] = begin  # the same place, reached through another piece
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
