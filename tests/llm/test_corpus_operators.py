@@ -131,6 +131,18 @@ def test_languages_of_held_out_texts(spark):
     assert 0.6 < found[4].score < 0.9
 
 
+def test_languages_with_short_texts_only_are_learned():
+    forms = {"aa": ["ka", "lo", "mi"], "bb": ["zhu", "xir", "qo"], "cc": ["wep", "fyn", "dag"], "zz": list("天地人山水火")}
+    rng = random.Random(3)
+    make = lambda k, words, parts: " ".join("".join(rng.choice(forms[k]) for _ in range(parts)) for _ in range(words))
+    sizes = {"aa": (200, 3), "bb": (200, 3), "cc": (9, 3), "zz": (1, 12)}
+    rows = [(make(k, *sizes[k]), k) for k in forms for _ in range(40)]
+    tagger = language.fit_tagger(*map(list, zip(*rows, strict=True)))
+    tests = [(make(k, *sizes[k]), k) for k in forms for _ in range(5)]
+    found = tagger.languages([t for t, _ in tests])
+    assert [k for k, _ in found] == [k for _, k in tests] and min(score for _, score in found) > language.LEAST_SCORE
+
+
 def groups_by_brute_force(rows):
     sets = {}
     for i, text in rows:

@@ -150,7 +150,8 @@ def fit_tagger(texts: list[str], languages: list[str]) -> LanguageTagger:
     """Fit on texts of known language by gradient ascent on the field's likelihood.
 
     Each training sequence joins the words of two texts' windows, so that changes of
-    language occur and the transitions can be learned.
+    language occur and the transitions can be learned.  A language whose texts are all shorter
+    than a window fills its windows by repeating their words.
     """
     labels = sorted(set(languages))
     halves, half = [], WINDOW // 2
@@ -158,7 +159,8 @@ def fit_tagger(texts: list[str], languages: list[str]) -> LanguageTagger:
         words = text.lower().split()
         halves += [(words[i:i + half], labels.index(language)) for i in range(0, len(words), half)]
     order = np.random.default_rng(7).permutation(len(halves))
-    full = [halves[i] for i in order if len(halves[i][0]) == half] or [(w * half)[:half] and ((w * half)[:half], k) for w, k in halves if w]
+    long = {k for words, k in halves if len(words) == half}
+    full = [((words * half)[:half], k) for words, k in (halves[i] for i in order) if words and (len(words) == half or k not in long)]
     pairs = [(a[0] + b[0], [a[1]] * half + [b[1]] * half) for a, b in zip(full, full[1:] + full[:1], strict=True)][::2]
     counts = Counter(w for words, _ in pairs for w in words)
     types = {w: i for i, w in enumerate(counts)}
