@@ -184,6 +184,18 @@ def test_personal_data_spans(spark):
     assert clean[3] == "é <phone>. +12" and clean[4] is None and clean[6] == texts[6]
 
 
+def test_credentials_are_proposed_whole(spark):
+    # All keys, tokens and passwords here are made up for the test.
+    long, letters = "k3Y" * 200, "Qw" * 30
+    cases = [(f"key {long} end", long), ("see eyJh1.eyJz2.c_3-x now", "eyJh1.eyJz2.c_3-x"), ("password = \"p$ss w!rd\" ok", "p$ss w!rd"),
+             ("api_key: " + letters, letters), (f"x {letters}7== y", letters + "7=="), ("id=123 45 6789 is", "123 45 6789"),
+             ("n=12345678-ab-9", "12345678-ab-9"), ("a " + "9" * 60 + ".", "9" * 60), ("token='" + "ab" * 20_000 + "'", "ab" * 20_000)]
+    every = personal_data.SpanModel(((1.0, 1.0),), 0.5)
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.value) for s in r.added] for r in personal_data.find_personal_data(docs, every).collect()}
+    assert [found[i] for i in range(len(cases))] == [[(t.index(v), v)] for t, v in cases]
+
+
 def test_shards_are_balanced_and_equal_texts_stay_together(spark):
     rows = [(i, f"{i}" + "x" * (i * i % 97) if i % 5 else "same text") for i in range(600)] + [(None, None), (3, "x" * 9)]
     found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
