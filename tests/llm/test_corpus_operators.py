@@ -196,6 +196,14 @@ def test_credentials_are_proposed_whole(spark):
     assert [found[i] for i in range(len(cases))] == [[(t.index(v), v)] for t, v in cases]
 
 
+def test_known_credentials_are_found_without_trees(spark, caplog):
+    # The password and the key are made up for the test.
+    docs = spark.createDataFrame([(0, "password: open-Sesame! now"), (1, "key AKIA" + "Z7" * 8 + ", ok")], "doc_id long, text string")
+    model = personal_data.fit_spans(docs)
+    assert model is None and "No trees" in caplog.text
+    assert [r.text for r in personal_data.redact(docs, model).orderBy("doc_id").collect()] == ["password: <other> now", "key <other>, ok"]
+
+
 def test_shards_are_balanced_and_equal_texts_stay_together(spark):
     rows = [(i, f"{i}" + "x" * (i * i % 97) if i % 5 else "same text") for i in range(600)] + [(None, None), (3, "x" * 9)]
     found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
