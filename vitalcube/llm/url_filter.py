@@ -8,6 +8,10 @@ pages need no join with the lists.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +20,9 @@ from pyspark.sql import functions as F
 from vitalcube.session import checkpointed
 from vitalcube.sources.tables import read_table
 
-BITS_PER_KEY = 10
 HASHES = 7
-MOST_FILTER_KEYS = 50_000_000  # 60 MB of filter; longer lists are joined
+BITS_PER_HASH = 1.45  # and key: half of a filter's bits are then set
+MOST_FILTER_KEYS = 50_000_000  # 60 MB of filter and more; longer lists are joined
 
 #: Rules of the registered query: verdict, host and path.
 RULES = (
@@ -55,33 +59,63 @@ def url_keys(host: Column, path: Column, labels: int, depth: int) -> Column:
     return F.array_distinct(F.coalesce(keys, F.array().cast("array<string>")))
 
 
-def bit_places(first: np.ndarray, second: np.ndarray, bits: int, level: int) -> np.ndarray:
-    """The bits of each key (two 64-bit hashes) in the filter of a level."""
-    a, b = first.astype(np.uint64), second.astype(np.uint64) | np.uint64(1)
-    steps = np.arange(1, HASHES + 1, dtype=np.uint64)[:, None] + np.uint64(HASHES * level)
-    return (a + steps * b) % np.uint64(bits)
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A 64-bit finalizer: every input bit affects every output bit."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-class Cascade:
-    """Levels of packed bits, the listed keys first."""
+@dataclass
+class Filter:
+    """A Bloom filter of ``size`` packed bits.  Its ``level`` salts the hashes, so that keys which
+    collide on one level are told apart on another."""
+
+    level: int
+    hashes: int
+    size: int
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, first: np.ndarray, second: np.ndarray, level: int, hashes: int = HASHES) -> Filter:
+        size = max(64, int(len(first) * hashes * BITS_PER_HASH))
+        made = cls(level, hashes, size, np.zeros(size // 8 + 1, np.uint8))
+        for place in made.places(first, second):
+            np.bitwise_or.at(made.bits, place >> 3, np.uint8(1) << (place & 7).astype(np.uint8))
+        return made
 
-    def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []
+    def places(self, first: np.ndarray, second: np.ndarray) -> Iterator[np.ndarray]:
+        """One bit of each key (two 64-bit hashes) after another."""
+        salt = mixed(np.array([self.level + 1], np.uint64))
+        a, b = mixed(first.astype(np.uint64) ^ salt), mixed(second.astype(np.uint64) + salt)
+        for k in range(self.hashes):
+            yield (mixed(a + np.uint64(k) * b) % np.uint64(self.size)).astype(np.int64)
+
+    def passes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        on = np.ones(len(first), bool)
+        for place in self.places(first, second):
+            on &= (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+        return on
+
+
+class Cascade:
+    """Filters in a row, that of the listed keys first."""
 
-    def add(self, first: np.ndarray, second: np.ndarray) -> None:
-        bits = np.zeros(max(64, len(first) * BITS_PER_KEY), bool)
-        bits[bit_places(first, second, len(bits), len(self.levels)).ravel()] = True
-        self.levels.append(bits)
+    def __init__(self, first: Filter) -> None:
+        self.levels = [first]
 
-    def passes(self, level: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        bits = self.levels[level]
-        return bits[bit_places(first, second, len(bits), level)].all(axis=0)
+    def tell_apart(self, held: tuple[np.ndarray, np.ndarray], wrong: tuple[np.ndarray, np.ndarray]) -> None:
+        """Adds levels until none of the keys ``wrong``, which the last level accepts, passes for one of ``held``."""
+        while len(wrong[0]):
+            self.levels.append(Filter.of(*wrong, len(self.levels)))
+            accepted = self.levels[-1].passes(*held)
+            held, wrong = wrong, (held[0][accepted], held[1][accepted])
 
     def holds(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether each key is listed: exact for listed keys and those of the corpus."""
         listed, open_keys = np.zeros(len(first), bool), np.arange(len(first))
-        for level in range(len(self.levels)):
-            on = self.passes(level, first[open_keys], second[open_keys])
+        for level, one in enumerate(self.levels):
+            on = one.passes(first[open_keys], second[open_keys])
             listed[open_keys[~on]] = level % 2 == 1
             open_keys = open_keys[on]
         listed[open_keys] = len(self.levels) % 2 == 1
@@ -99,23 +133,19 @@ def _arrays(keys: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade that tells ``listed`` from all other keys of ``universe`` (both: key, distinct).
 
-    The universe is only read by tasks; the keys that reach the session are the listed ones and
-    the share of about 1 in 100 that the first filter wrongly accepts.
+    The universe is only read by tasks.  The first filter has enough hashes for its size, so that
+    the keys which it wrongly accepts, and which reach the session, are about as many as the listed ones.
     """
-    cascade, held = Cascade(), hashed(listed).toPandas()
-    cascade.add(*_arrays(held))
+    held = _arrays(hashed(listed).toPandas())
+    hashes = max(HASHES, math.ceil(math.log2(1 + universe.count() / max(1, len(held[0])))))
+    cascade = Cascade(Filter.of(*held, 0, hashes))
     shared = universe.sparkSession.sparkContext.broadcast(cascade.levels[0])
 
     def accepted(first: pd.Series, second: pd.Series) -> pd.Series:
-        one = Cascade()
-        one.levels = [shared.value]
-        return pd.Series(one.passes(0, first.to_numpy(np.int64), second.to_numpy(np.int64)))
+        return pd.Series(shared.value.passes(first.to_numpy(np.int64), second.to_numpy(np.int64)))
 
     passed = hashed(universe).filter(F.pandas_udf(accepted, "boolean")("first", "second"))
-    wrong = passed.join(listed, "key", "left_anti").toPandas()
-    while len(wrong):
-        cascade.add(*_arrays(wrong))
-        held, wrong = wrong, held[cascade.passes(len(cascade.levels) - 1, *_arrays(held))]
+    cascade.tell_apart(held, _arrays(passed.join(listed, "key", "left_anti").toPandas()))
     return cascade
 
 
