@@ -96,6 +96,25 @@ def test_bit_parallel_distance_is_the_edit_distance():
         assert decontamination.edit_distance_within(bits, len(item), text) == slow(item, text)
 
 
+def test_filter_cascades_end_and_are_exact():
+    rng = np.random.default_rng(3)
+    for trial in range(1_000):
+        corpus = rng.integers(-(1 << 63), 1 << 63, (2, int(10 ** rng.uniform(1, 4 if trial % 20 == 0 else 3))), np.int64)
+        n = int(rng.integers(1, 8))
+        first = url_filter.Filter.of(*corpus[:, :n], 0, 2)  # few hashes, so that many keys pass wrongly
+        cascade = url_filter.Cascade(first)
+        wrong = corpus[:, n:][:, first.passes(*corpus[:, n:])]
+        cascade.tell_apart(tuple(corpus[:, :n]), tuple(wrong))
+        assert (cascade.holds(*corpus) == (np.arange(corpus.shape[1]) < n)).all()
+
+
+def test_an_empty_table_gives_no_languages(spark):
+    none = spark.createDataFrame([], SCHEMA)
+    tagger = language.fit_languages(none)
+    assert language.identify_languages(none, tagger).count() == language.with_known_language(none, tagger).count() == 0
+    assert tagger.languages(["the river"]) == [(language.UNDETERMINED, 0.0)]
+
+
 def test_url_verdicts_match_a_plain_search(spark):
     urls = ["http://a.com/x", "https://WWW.Example.com/en/1?q", "http://m.example.com/en/", "x", None, "http://b.net/es/1", "http://net/fr/#a", "http://a.com", "http://a.b.net/" + "y/" * 500]
     rules = spark.createDataFrame([(r, v) for v, r in url_filter.RULES], "rule string, verdict string")

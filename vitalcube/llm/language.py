@@ -23,7 +23,7 @@ LEXICON_SIZE = 5_000
 NGRAM_LENGTHS = (1, 2, 3, 4)
 NGRAM_SLOTS = 1 << 16
 WINDOW = 64  # words labelled together
-CACHED_WORDS = 250_000
+REMEMBERED_CHARS = 2_000_000  # in words whose evidence is kept
 TRAINING_STEPS = 25
 LEAST_SCORE = 0.4  # a text with no language above this share is not kept
 
@@ -99,6 +99,7 @@ class LanguageTagger:
     def __init__(self, labels: list[str], ngrams: np.ndarray, lexicon: dict[str, int], entries: np.ndarray, switch: np.ndarray):
         self.labels, self.ngrams, self.lexicon, self.entries, self.switch = labels, ngrams, lexicon, entries, switch
         self.known: dict[str, int] = {}
+        self.chars = 0
         self.rows = np.zeros((0, len(labels) + 1), np.float32)
 
     def fresh(self) -> LanguageTagger:
@@ -115,9 +116,10 @@ class LanguageTagger:
         """Evidence of each word; the last column is 1 for words with letters, which alone count."""
         new = list(set(words).difference(self.known))
         if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, self.rows = {}, self.rows[:0]
+            if self.chars > REMEMBERED_CHARS:
+                self.known, self.rows, self.chars = {}, self.rows[:0], 0
                 new = list(set(words))
+            self.chars += sum(map(len, new))
             lettered = np.array([w.isalpha() or any(map(str.isalpha, w)) for w in new], np.float32)[:, None]
             rows = np.hstack([self.word_evidence(new) * lettered, lettered]).astype(np.float32)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
@@ -141,6 +143,8 @@ class LanguageTagger:
         return out / np.maximum(out.sum(axis=1, keepdims=True), 1e-9)
 
     def languages(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        if not self.labels:
+            return [(UNDETERMINED, 0.0)] * len(texts)
         shares = self.shares(texts)
         best = shares.argmax(axis=1)
         return [(self.labels[k], min(1.0, float(s[k]))) if s[k] > 0 else (UNDETERMINED, 0.0) for k, s in zip(best, shares, strict=True)]
@@ -201,11 +205,14 @@ def fit_languages(labelled: DataFrame) -> LanguageTagger:
     """Fit on a sample of ``labelled`` (doc_id, text, lang): about DOCS_PER_LANGUAGE texts of each language.
 
     Rows without text or language are not used.  A document's hash decides whether it is in the sample.
+    An empty table gives a field without languages, to which every text is undetermined.
     """
     rows = labelled.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        raise ValueError("no labelled texts to learn languages from")
+        if not labelled.isEmpty():
+            raise ValueError("no labelled texts to learn languages from")
+        return LanguageTagger([], np.zeros((NGRAM_SLOTS, 0)), {}, np.zeros((1, 0)), np.zeros((0, 0)))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     share = F.lit(0.0)
     for language, n in counts.items():

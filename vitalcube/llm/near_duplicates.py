@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalcube.llm.rows import text_groups
+from vitalcube.llm.rows import small_batches
 from vitalcube.session import broadcast_if_small, checkpointed
 from vitalcube.sources.tables import read_table
 
@@ -110,19 +110,17 @@ def _sketched(docs: DataFrame) -> DataFrame:
     """id, n_shingles, a 128-bit hash of the shingle set (two numbers) and the band keys."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in text_groups(texts):
-                out = []
-                for text in texts[part]:
-                    found = shingles(text)
-                    same = xxhash.xxh3_128_intdigest(found.tobytes())
-                    keys = band_keys(sketch(found)).astype(np.int64) if len(found) else []
-                    out.append((len(found), (same >> 64) - (1 << 63), (same & ((1 << 64) - 1)) - (1 << 63), keys))
-                n, high, low, keys = zip(*out, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part], pa.array(n, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "high", "low", "bands"])
+        for batch in small_batches(batches, 1):
+            out = []
+            for text in batch.column(1).to_pylist():
+                found = shingles(text)
+                same = xxhash.xxh3_128_intdigest(found.tobytes())
+                keys = band_keys(sketch(found)).astype(np.int64) if len(found) else []
+                out.append((len(found), (same >> 64) - (1 << 63), (same & ((1 << 64) - 1)) - (1 << 63), keys))
+            n, high, low, keys = zip(*out, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "high", "low", "bands"])
 
     return docs.mapInArrow(rows, "id long, n_shingles long, high long, low long, bands array<long>")
 
@@ -131,11 +129,9 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     """id and the sorted shingles as bytes."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in text_groups(texts):
-                sets = pa.array([shingles(t).tobytes() for t in texts[part]], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], sets], ["id", "shingles"])
+        for batch in small_batches(batches, 1):
+            sets = pa.array([shingles(t).tobytes() for t in batch.column(1).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
 
     return docs.mapInArrow(rows, "id long, shingles binary")
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalcube.llm.rows import Remembered
+from vitalcube.llm.rows import Remembered, small_batches
 from vitalcube.sources.tables import read_table
 
 CAPACITY = 2048
@@ -159,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer(tokenizer_path)
         packer = HarmonicPacker(TaskContext.get().partitionId() << 40, capacity)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for doc_id, text in zip(ids, texts, strict=True):
                 tokens = encoder.encode(text) + end

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Texts are handled in groups of about this many characters, so that a task's memory does
+# Texts become Python strings in groups of about this many bytes, so that a task's memory does
 # not depend on how many rows an Arrow batch holds.
-CHARS_AT_ONCE = 500_000
+BYTES_AT_ONCE = 500_000
+REMEMBERED_BYTES = 24_000_000
 
 
 ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string()}
-REMEMBERED_WORDS = 250_000
 
 
 class Remembered(dict):
@@ -22,25 +25,26 @@ class Remembered(dict):
 
     def __init__(self, value: Callable[[str], object]):
         super().__init__()
-        self.value = value
+        self.value, self.room = value, REMEMBERED_BYTES
 
     def __missing__(self, word: str) -> object:
         found = self.value(word)
-        if len(self) < REMEMBERED_WORDS:
+        self.room -= sys.getsizeof(word) + sys.getsizeof(found) + 100
+        if self.room > 0:
             self[word] = found
         return found
 
 
-def text_groups(texts: Sequence[str | None]) -> Iterator[slice]:
-    """Neighbouring texts of about CHARS_AT_ONCE characters in all; a longer text stands alone or last."""
-    begin = chars = 0
-    for i, text in enumerate(texts):
-        chars += len(text or "")
-        if chars >= CHARS_AT_ONCE:
-            yield slice(begin, i + 1)
-            begin, chars = i + 1, 0
-    if begin < len(texts):
-        yield slice(begin, len(texts))
+def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows with about BYTES_AT_ONCE bytes of text in ``column`` at a time; a longer text stands alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        begin = 0
+        while begin < batch.num_rows:
+            before = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
 
 
 def keep_rows(docs: DataFrame, judge: Callable[[], Callable[[list[str | None]], list[bool]]]) -> DataFrame:
@@ -52,9 +56,8 @@ def keep_rows(docs: DataFrame, judge: Callable[[], Callable[[list[str | None]],
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = judge()
-        for batch in batches:
-            texts = batch.column(at).to_pylist()
-            yield batch.filter(pa.array([ok for part in text_groups(texts) for ok in passes(texts[part])], pa.bool_()))
+        for batch in small_batches(batches, at):
+            yield batch.filter(pa.array(passes(batch.column(at).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
@@ -69,10 +72,9 @@ def per_text(docs: DataFrame, schema: str, judge: Callable[[], Callable[[list[st
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = judge()
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in text_groups(texts):
-                columns = [pa.array(c, ARROW_TYPES[t]) for c, t in zip(zip(*of(texts[part]), strict=True), types[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], *columns], list(names))
+        for batch in small_batches(batches, 1):
+            found = of(batch.column(1).to_pylist())
+            columns = [pa.array(c, ARROW_TYPES[t]) for c, t in zip(zip(*found, strict=True), types[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], list(names))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(values, full)
