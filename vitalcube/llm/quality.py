@@ -38,30 +38,24 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def with_computed(docs: DataFrame, **columns: Column) -> DataFrame:
-    """``docs`` and further columns, each computed once; the one-row ``inline`` keeps Spark from repeating them."""
-    return docs.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
-
-
 def word_hashes(text: Column) -> Column:
     """A 64-bit hash for each word; words are parted by ASCII white space."""
     said = F.btrim(text, F.lit(WHITE_SPACE))
     return F.transform(F.when(said != "", F.split(said, SPACE_RUN)).otherwise(F.array().cast("array<string>")), lambda w: F.xxhash64(w))
 
 
-def with_classes(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``classes``, a struct of how many characters of ``text`` are in each class.
+def class_counts(text: Column) -> Column:
+    """How many characters of ``text`` are in each class, as a struct.
 
     One class after another is taken out, so that each search has less to look at.
     """
-    left = F.regexp_replace("text", "[a-z]+", "")
-    counts = [(F.length("text") - F.length("_left0")).alias(OTHERS[1])]
-    docs = with_computed(docs, _left0=left)
-    for i, (name, pattern) in enumerate(CLASSES.items()):
-        docs = with_computed(docs, **{f"_left{i + 1}": F.regexp_replace(f"_left{i}", pattern, "")})
-        counts.append((F.length(f"_left{i}") - F.length(f"_left{i + 1}")).cast("long").alias(name))
-    counts.append(F.length(f"_left{len(CLASSES)}").cast("long").alias(OTHERS[0]))
-    return docs.withColumn("classes", F.struct(*counts)).drop(*[f"_left{i}" for i in range(len(CLASSES) + 1)])
+    def count(left: Column, open_classes: list[tuple[str, str]], counts: list[Column]) -> Column:
+        if not open_classes:
+            return F.struct(*counts, F.length(left).cast("long").alias(OTHERS[0]))
+        (name, pattern), *others = open_classes
+        return let(F.regexp_replace(left, pattern, ""), lambda rest: count(rest, others, [*counts, (F.length(left) - F.length(rest)).cast("long").alias(name)]))
+
+    return count(text, [(OTHERS[1], "[a-z]+"), *CLASSES.items()], [])
 
 
 def word_runs(words: Column) -> Column:
@@ -122,7 +116,8 @@ def fit_references(docs: DataFrame) -> list[Reference]:
     """
     known = docs.filter("lang is not null and text is not null").select("lang", "text")
     sums = [F.sum(f"classes.{name}").alias(name) for name in (*CLASSES, *OTHERS)]
-    classes = {r.lang: r.asDict() for r in with_classes(known).groupBy("lang").agg(*sums).collect()}
+    counted = known.select("lang", F.inline(F.array(F.struct(class_counts(F.col("text")).alias("classes")))))
+    classes = {r.lang: r.asDict() for r in counted.groupBy("lang").agg(*sums).collect()}
     counts = known.select("lang", F.explode(word_hashes(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).filter(F.col("total") >= REFERENCE_WORDS)
     common: dict[str, dict[int, float]] = {}
@@ -145,6 +140,20 @@ def common_words(words: Column, references: Sequence[Reference]) -> Column:
     return let(F.sort_array(F.filter(words, lambda w: w.isin(known))), counted)
 
 
+def measures(text: Column, references: Sequence[Reference]) -> Column:
+    """All measures of a text as one struct."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    nearest = lambda distances: F.array_min(F.array(*distances)) if references else F.lit(None).cast("double")
+    far = lambda words, found: nearest([r.word_distance(found, F.size(words)) for r in references])
+    parts = F.struct(word_hashes(text).alias("words"), class_counts(text).alias("classes"), lines.alias("lines"), F.length(text).alias("chars"))
+    return let(parts, lambda p: F.struct(
+        F.size(p["words"]).cast("long").alias("n_words"), (p["chars"] - p["classes"]["spaces"]).cast("long").alias("word_chars"),
+        p["classes"]["symbols"].alias("n_symbols"), (F.size(p["lines"]) - F.size(F.array_distinct(p["lines"]))).cast("long").alias("n_dup_lines"),
+        let(word_runs(p["words"]), repeated_words).alias("n_repeat_words"),
+        F.when(p["chars"] >= JUDGED_CHARS, nearest([r.class_distance(p["classes"], p["chars"]) for r in references])).alias("class_distance"),
+        F.when(F.size(p["words"]) >= JUDGED_WORDS, let(common_words(p["words"], references), lambda found: far(p["words"], found))).alias("word_distance")))
+
+
 def judge_quality(docs: DataFrame, references: Sequence[Reference]) -> DataFrame:
     """Measures and a verdict for each of ``docs`` (doc_id, text).
 
@@ -154,23 +163,11 @@ def judge_quality(docs: DataFrame, references: Sequence[Reference]) -> DataFrame
     not kept.  Repeated rows each get a row, an empty table gives none, and other columns are ignored.
     Without references only the counts decide.
     """
-    text = F.col("text")
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    rows = with_classes(with_computed(rows, words=word_hashes(text), lines=lines))
-    rows = with_computed(rows, runs=word_runs(F.col("words")), common=common_words(F.col("words"), references))
-    rows = rows.select(
-        "doc_id", "text", "classes", "common", F.size("words").cast("long").alias("n_words"), (F.length("text") - F.col("classes.spaces")).cast("long").alias("word_chars"),
-        F.col("classes.symbols").alias("n_symbols"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("runs")).alias("n_repeat_words"))
-    nearest = lambda distances: F.array_min(F.array(*distances)) if references else F.lit(None).cast("double")
-    rows = with_computed(
-        rows, base_failed=(F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")),
-        class_distance=F.when(F.length("text") >= JUDGED_CHARS, nearest([r.class_distance(F.col("classes"), F.length("text")) for r in references])),
-        word_distance=F.when(F.col("n_words") >= JUDGED_WORDS, nearest([r.word_distance(F.col("common"), F.col("n_words")) for r in references])))
+    rows = docs.select("doc_id", F.inline(F.array(measures(F.coalesce("text", F.lit("")), references))))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     far = F.coalesce(F.col("class_distance") > MOST_CLASS_DISTANCE, F.lit(False)) | F.coalesce(F.col("word_distance") > MOST_WORD_DISTANCE, F.lit(False))
     return rows.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & ~far).alias("kept"),
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~far).alias("kept"),
         "class_distance", "word_distance")
 
 
