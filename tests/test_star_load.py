@@ -33,7 +33,7 @@ def _load(spark, parts, files_per_load=None):
     for part in parts:
         spark.createDataFrame(part, RESPONSE_SCHEMA).write.mode("append").parquet(landing)
         start_star_load(spark, landing, root, checkpoint, BOUNDS, files_per_load).awaitTermination()
-        stored = {tuple(r)[1:]: r[0] for r in warehouse.read_additions(spark, root, "dim_demographic").collect()}
+        stored = {tuple(r)[1:]: r[0] for r in warehouse.read_star_table(spark, root, "dim_demographic").collect()}
         assert keys.items() <= stored.items()
         keys = stored
     return root
@@ -48,8 +48,7 @@ def test_result_does_not_depend_on_the_loads(spark):
     assert sorted(rows) == list(range(1, 11)) and len(first) == 10
     assert (rows[9].BMI, rows[10].MentHlth, rows[3].BMI, rows[3].Age) == (40.0, 30.0, 23.0, 4)
 
-    fact = warehouse.read_additions(spark, many, presets.FACT_TABLE)
-    members = {n: (warehouse.read_additions(spark, many, n), key, a) for n, (key, a) in presets.STAR_DIMENSIONS.items()}
+    fact, members = warehouse.read_star(spark, many)
     assert all(r.bad_keys == 0 for r in star.star_integrity(fact, presets.FACT_TABLE, presets.FACT_ID, members).collect())
     for frame, key, attributes in members.values():
         tuples = frame.collect()
@@ -62,11 +61,11 @@ def test_a_repeated_load_adds_nothing_and_an_unfinished_one_is_not_read(spark):
     with pytest.raises(FileNotFoundError):
         loaded_star(spark, root)
     load = spark.createDataFrame(RESPONSES, RESPONSE_SCHEMA)
-    os.makedirs(warehouse.new_addition_dir(root, 0))
-    add_responses(load, 0, root, BOUNDS)
-    add_responses(load, 0, root, BOUNDS)
+    os.makedirs(warehouse.new_load_dir(root, "a.0"))
+    add_responses(load, "a.0", root, BOUNDS)
+    add_responses(load, "a.0", root, BOUNDS)
     assert loaded_star(spark, root).count() == 10
-    add_responses(load.limit(0), 1, root, BOUNDS)
+    add_responses(load.limit(0), "a.1", root, BOUNDS)
     assert loaded_star(spark, root).count() == 10
 
 

@@ -71,7 +71,11 @@ def iceberg_cube(
     _check(df, dims, measure, min_support)
     if not dims:
         return iceberg_total(df, measure, min_support, rate_col)
-    base = finest_counts(df, dims, measure)
+    return cells_of_counts(finest_counts(df, dims, measure), dims, min_support, rate_col)
+
+
+def cells_of_counts(base: DataFrame, dims: Sequence[str], min_support: int, rate_col: str = "diabetes_rate") -> DataFrame:
+    """The cells of :func:`iceberg_cube` from :func:`finest_counts`; tuples may come on several rows."""
     cells = base.cube(*dims).agg(
         *[F.grouping(d).alias(f"_vc_g_{i}") for i, d in enumerate(dims)],
         F.sum("_vc_rows").alias("_vc_rows"),

@@ -67,11 +67,11 @@ def star_etl(
     for name, (key, attrs) in presets.STAR_DIMENSIONS.items():
         dim = star.build_dimension(rows, attrs, key, row_id=presets.FACT_ID)
         warehouse.write_table(dim, out, name)
-        dims[name] = (warehouse.read_star_table(spark, out, name, require_rows=False), key, attrs)
+        dims[name] = (spark.read.parquet(warehouse.star_path(out, name)), key, attrs)
     fact = star.build_fact(rows, dims)
     warehouse.write_table(fact, out, presets.FACT_TABLE)
     write_report(spark, f"{out}/_load_report", {"dropped": counts.get("dropped"), "rows": counts.get("rows"), "bounds": bounds})
-    warehouse.commit_load(spark, out)
+    warehouse.commit_load(spark, out, replaces=warehouse.committed_loads(spark, target))
     stored_fact, stored_dims = warehouse.read_star(spark, target, require_rows=False)
     flat = star.flatten_star(stored_fact, stored_dims)
     return flat.select(presets.FACT_ID, *presets.SURVEY_COLUMNS)
@@ -123,7 +123,7 @@ def save_warehouse_cube(
 
 def saved_cube(spark: SparkSession, table: str) -> DataFrame:
     """The latest cube saved under the path ``table``."""
-    return warehouse.read_star_table(spark, warehouse.current_root(spark, table), "cube", require_rows=False)
+    return warehouse.read_star_table(spark, warehouse.current_root(spark, table), "cube", require_rows=False, loads=())
 
 
 def warehouse_cube_top(

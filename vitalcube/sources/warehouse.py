@@ -1,15 +1,17 @@
 """The stored star schema: one Parquet table per star table under a warehouse root.
 
-A warehouse root either holds the tables directly, or holds versioned loads under
-``_loads/<time>-<id>/``, each committed by a marker file once all six tables are
-written.  Readers take the latest committed load, so a new load replaces the old one
-for readers without deleting anything, and a load that failed half way is never seen.
+A warehouse root either holds the tables directly, or holds loads under ``_loads/``.  A load is
+a folder with all six tables, committed by a marker file once it is whole; a load that failed half
+way is never seen.  Readers see the rows of all committed loads together, but for those that a
+later load replaces, so a star can grow load by load, be merged into one load, or be loaded anew,
+and readers find a whole star at any time.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -18,9 +20,10 @@ from vitalcube import presets
 
 STAR_TABLES = (*presets.STAR_DIMENSIONS, presets.FACT_TABLE)
 
-
 LOADS = "_loads"
 COMMITTED = "_COMMITTED"
+REPLACES = "_REPLACES"  # names of the loads that this one stands for
+MERGED = "_MERGED"  # it holds just their rows
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,39 +32,81 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def new_load_dir(root: str) -> str:
-    """A fresh folder for one load under ``root``; names sort by load time."""
-    return f"{root.rstrip('/')}/{LOADS}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def write_lines(spark: SparkSession, path: str, lines: Collection[str] = ()) -> None:
+    """A small text file, or an empty marker."""
+    fs, p, _ = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray("\n".join(lines).encode()))
+    out.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file; none if it is missing."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+    finally:
+        stream.close()
+
+
+def new_load_dir(root: str, key: str = "") -> str:
+    """A fresh folder for one load under ``root``; names sort by load time and end in ``key``."""
+    return f"{load_path(root, f'{time.time_ns():020d}-{uuid.uuid4().hex[:8]}')}{'.' if key else ''}{key}"
+
+
+def load_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{LOADS}/{name}"
+
+
+def commit_load(spark: SparkSession, load_dir: str, replaces: Collection[str] = (), merged: bool = False) -> None:
+    """Mark a load complete: readers see it from now on, and no longer those that it ``replaces``."""
+    if replaces:
+        write_lines(spark, f"{load_dir}/{REPLACES}", sorted(replaces))
+    if merged:
+        write_lines(spark, f"{load_dir}/{MERGED}")
+    write_lines(spark, f"{load_dir}/{COMMITTED}")
+
 
+def _loads_with(spark: SparkSession, root: str, marker: str) -> list[str]:
+    fs, pattern, _ = _fs(spark, f"{load_path(root, '*')}/{marker}")
+    return sorted(found.getPath().getParent().getName() for found in fs.globStatus(pattern) or ())
 
-def commit_load(spark: SparkSession, load_dir: str) -> None:
-    """Mark a load complete: readers see it from now on."""
-    fs, _, jvm = _fs(spark, load_dir)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{load_dir}/{COMMITTED}")).close()
+
+def committed_loads(spark: SparkSession, root: str) -> list[str]:
+    """Names of all committed loads of ``root``, oldest first."""
+    return _loads_with(spark, root, COMMITTED)
+
+
+def live_loads(spark: SparkSession, root: str) -> list[str]:
+    """Names of the loads that readers see, oldest first."""
+    committed = committed_loads(spark, root)
+    replaced = {name for load in set(_loads_with(spark, root, REPLACES)).intersection(committed) for name in read_lines(spark, f"{load_path(root, load)}/{REPLACES}")}
+    return [load for load in committed if load not in replaced]
+
+
+def load_stored(spark: SparkSession, root: str, key: str) -> bool:
+    """Whether a load with this ``key`` was ever committed."""
+    return any(name.endswith(f".{key}") for name in committed_loads(spark, root))
 
 
 def current_root(spark: SparkSession, root: str) -> str:
-    """The folder holding the current tables of ``root``: its latest committed load,
-    or ``root`` itself when it holds no loads."""
-    fs, loads, jvm = _fs(spark, f"{root.rstrip('/')}/{LOADS}")
-    if not fs.exists(loads):
-        return root
-    names = sorted((st.getPath().getName() for st in fs.listStatus(loads) if st.isDirectory()), reverse=True)
-    for name in names:
-        candidate = f"{root.rstrip('/')}/{LOADS}/{name}"
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{candidate}/{COMMITTED}")):
-            return candidate
-    return root
+    """The latest committed load of ``root``, or ``root`` itself when it holds none."""
+    committed = committed_loads(spark, root)
+    return load_path(root, committed[-1]) if committed else root
 
 
 def star_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_star_table(spark: SparkSession, root: str, name: str, require_rows: bool = True) -> DataFrame:
-    """Open one stored table; fail if it is missing or (when required) empty."""
+def read_star_table(spark: SparkSession, root: str, name: str, require_rows: bool = True, loads: Sequence[str] | None = None) -> DataFrame:
+    """One stored table over all live loads of ``root``, or over ``loads``; fail if it is missing or (when required) empty."""
+    live = live_loads(spark, root) if loads is None else loads
     try:
-        df = spark.read.parquet(star_path(root, name))
+        df = spark.read.parquet(*[star_path(load_path(root, load), name) for load in live] or [star_path(root, name)])
     except AnalysisException as exc:
         raise FileNotFoundError(f"warehouse table {name} is missing under {root}") from exc
     if require_rows and df.isEmpty():
@@ -70,12 +115,11 @@ def read_star_table(spark: SparkSession, root: str, name: str, require_rows: boo
 
 
 def read_star(spark: SparkSession, root: str, require_rows: bool = True) -> tuple[DataFrame, dict]:
-    """The stored fact and dimensions as (fact, {name: (frame, key, attributes)}), from
-    the current load of ``root``."""
-    root = current_root(spark, root)
-    fact = read_star_table(spark, root, presets.FACT_TABLE, require_rows)
+    """The stored fact and dimensions as (fact, {name: (frame, key, attributes)})."""
+    loads = live_loads(spark, root)
+    fact = read_star_table(spark, root, presets.FACT_TABLE, require_rows, loads)
     dims = {
-        name: (read_star_table(spark, root, name, require_rows), key, attrs)
+        name: (read_star_table(spark, root, name, require_rows, loads), key, attrs)
         for name, (key, attrs) in presets.STAR_DIMENSIONS.items()
     }
     return fact, dims
@@ -88,26 +132,6 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def _additions(root: str) -> str:
-    return f"{root.rstrip('/')}/_additions"
-
-
-def new_addition_dir(root: str, load_id: int) -> str:
-    """A fresh folder for one attempt at load ``load_id`` of a star that grows load by load."""
-    return new_load_dir(f"{_additions(root)}/{load_id}")
-
-
-def addition_stored(spark: SparkSession, root: str, load_id: int) -> bool:
-    """Whether an attempt at load ``load_id`` was committed."""
-    folder = f"{_additions(root)}/{load_id}"
-    return current_root(spark, folder) != folder
-
-
-def read_additions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Table ``name`` over all committed loads, or None before the first."""
-    fs, additions, _ = _fs(spark, _additions(root))
-    if not fs.exists(additions):
-        return None
-    folders = [f"{_additions(root)}/{st.getPath().getName()}" for st in fs.listStatus(additions)]
-    committed = [current for f in folders if (current := current_root(spark, f)) != f]
-    return spark.read.parquet(*[star_path(c, name) for c in committed]) if committed else None
+def stored_bytes(spark: SparkSession, files: Collection[str]) -> int:
+    """Size of the given stored files."""
+    return sum(fs.getFileStatus(path).getLen() for fs, path, _ in (_fs(spark, f) for f in files))
