@@ -37,44 +37,50 @@ def star_etl(
     warehouse_root: str | None = None,
     preprocess: bool = True,
     apply_winsorize: bool = True,
+    low_q: float = presets.WINSOR_LOW,
+    high_q: float = presets.WINSOR_HIGH,
 ) -> DataFrame:
-    """Clean the survey extract and load it as a star of five dimensions and a fact,
-    as a new committed load under ``warehouse_root`` that replaces any earlier load for
-    readers (nothing is deleted); return the stored star joined back (one row per kept
-    input row).
+    """Clean the survey extract and load it as a star (see :func:`load_star`).
 
     PatientID is the row's 0-based position in source order (loaded_at, response_id),
-    assigned before rows are dropped.  Dimension keys are dense from 0 in order of
-    first appearance.  The cleaned rows are staged once as Parquet so the five
-    dimensions and the fact read a short plan.
+    assigned before rows are dropped.
     """
-    target = warehouse_root or new_work_dir(spark, "warehouse")
-    out = warehouse.new_load_dir(target)
     src = tables.survey_responses(spark, root)
     clean.require_columns(src, presets.SURVEY_COLUMNS)
     with_id = star.assign_row_id(src.select(*SOURCE_ORDER, *presets.SURVEY_COLUMNS), SOURCE_ORDER, presets.FACT_ID)
+    return load_star(with_id, warehouse_root, preprocess, apply_winsorize, low_q, high_q)
+
+
+def load_star(
+    survey: DataFrame, warehouse_root: str | None = None, preprocess: bool = True, apply_winsorize: bool = True,
+    low_q: float = presets.WINSOR_LOW, high_q: float = presets.WINSOR_HIGH,
+) -> DataFrame:
+    """Clean ``survey`` (PatientID and the survey columns) and load it as five dimensions and a fact.
+
+    Measures are clipped to their ``low_q`` and ``high_q`` quantiles over all rows, then incomplete
+    rows are dropped and counted.  The new load replaces any earlier one under ``warehouse_root`` for
+    readers; nothing is deleted.  Dimension keys are dense from 0 in order of first appearance.
+    Returns the stored star joined back, one row per kept input row.
+    """
+    spark = survey.sparkSession
+    target = warehouse_root or new_work_dir(spark, "warehouse")
+    out = warehouse.new_load_dir(target)
     cleaned, report, bounds = clean.clean_for_warehouse(
-        with_id, keep=(presets.FACT_ID,), apply_winsorize=preprocess and apply_winsorize, drop_missing=preprocess,
-    )
-    if not preprocess:
-        cleaned = clean.coerce_types(with_id, keep=[presets.FACT_ID])
-    staged_path = f"{out}/_staging/cleaned_survey"
-    cleaned.write.parquet(staged_path)
-    counts = clean.log_drop_report(report, "star_etl")
-    log.warning("star_etl: clip bounds %s", bounds)
-    rows = spark.read.parquet(staged_path)
+        survey, keep=(presets.FACT_ID,), apply_winsorize=preprocess and apply_winsorize, low_q=low_q, high_q=high_q, drop_missing=preprocess)
+    # Staged once, so that the five dimensions and the fact read a short plan.
+    staged = new_work_dir(spark, "cleaned-survey")
+    cleaned.write.parquet(staged)
+    counts = clean.log_drop_report(report, "star load")
+    log.warning("star load: clip bounds %s", bounds)
+    rows = spark.read.parquet(staged)
     dims = {}
     for name, (key, attrs) in presets.STAR_DIMENSIONS.items():
-        dim = star.build_dimension(rows, attrs, key, row_id=presets.FACT_ID)
-        warehouse.write_table(dim, out, name)
+        warehouse.write_table(star.build_dimension(rows, attrs, key, row_id=presets.FACT_ID), out, name)
         dims[name] = (spark.read.parquet(warehouse.star_path(out, name)), key, attrs)
-    fact = star.build_fact(rows, dims)
-    warehouse.write_table(fact, out, presets.FACT_TABLE)
+    warehouse.write_table(star.build_fact(rows, dims), out, presets.FACT_TABLE)
     write_report(spark, f"{out}/_load_report", {"dropped": counts.get("dropped"), "rows": counts.get("rows"), "bounds": bounds})
     warehouse.commit_load(spark, out, replaces=warehouse.committed_loads(spark, target))
-    stored_fact, stored_dims = warehouse.read_star(spark, target, require_rows=False)
-    flat = star.flatten_star(stored_fact, stored_dims)
-    return flat.select(presets.FACT_ID, *presets.SURVEY_COLUMNS)
+    return star.flatten_star(*warehouse.read_star(spark, target, require_rows=False)).select(presets.FACT_ID, *presets.SURVEY_COLUMNS)
 
 
 def write_report(spark: SparkSession, path: str, report: dict) -> None:

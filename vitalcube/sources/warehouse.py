@@ -87,6 +87,13 @@ def live_loads(spark: SparkSession, root: str) -> list[str]:
     return [load for load in committed if load not in replaced]
 
 
+def merged_from(spark: SparkSession, root: str, load: str) -> set[str]:
+    """The loads whose rows ``load`` holds merged; none if it brought rows of its own."""
+    path = load_path(root, load)
+    fs, marker, _ = _fs(spark, f"{path}/{MERGED}")
+    return set(read_lines(spark, f"{path}/{REPLACES}")) if fs.exists(marker) else set()
+
+
 def load_stored(spark: SparkSession, root: str, key: str) -> bool:
     """Whether a load with this ``key`` was ever committed."""
     return any(name.endswith(f".{key}") for name in committed_loads(spark, root))
