@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalcube import presets
 from vitalcube.operators import cube, star
+from vitalcube.session import side_by_side
 from vitalcube.sources import warehouse
 
 FILE_BYTES = 256 << 20  # aimed at when loads are merged
@@ -35,21 +36,26 @@ def compact_star(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) -
     loads = warehouse.live_loads(spark, root)
     if not loads:
         raise FileNotFoundError(f"no load is stored under {root}")
-    out, before = warehouse.new_load_dir(root), {}
-    for name in warehouse.STAR_TABLES:
+    out = warehouse.new_load_dir(root)
+
+    def merge(name: str) -> tuple[int, tuple]:
         stored = warehouse.read_star_table(spark, root, name, require_rows=False, loads=loads)
-        files = stored.inputFiles()
+        files, rows = stored.inputFiles(), fingerprint(stored)
         warehouse.write_table(stored.coalesce(max(1, math.ceil(warehouse.stored_bytes(spark, files) / file_bytes))), out, name)
-        before[name] = (len(files), fingerprint(stored))
-        if fingerprint(spark.read.parquet(warehouse.star_path(out, name))) != before[name][1]:
+        if fingerprint(spark.read.parquet(warehouse.star_path(out, name))) != rows:
             raise RuntimeError(f"the merged copy of {name} differs from the stored rows")
+        return len(files), rows
+
+    before = dict(zip(warehouse.STAR_TABLES, side_by_side(merge, warehouse.STAR_TABLES), strict=True))
     if not set(loads) <= set(warehouse.live_loads(spark, root)):
         raise RuntimeError(f"another job replaced loads under {root} during the merge")
     warehouse.commit_load(spark, out, replaces=loads, merged=True)
-    report = []
-    for name, (files, rows) in before.items():
-        after = spark.read.parquet(warehouse.star_path(out, name))
-        report.append((name, rows[0], fingerprint(after) == rows, files, len(after.inputFiles())))
+
+    def found(name: str) -> tuple:
+        after, (files, rows) = spark.read.parquet(warehouse.star_path(out, name)), before[name]
+        return name, rows[0], fingerprint(after) == rows, files, len(after.inputFiles())
+
+    report = side_by_side(found, warehouse.STAR_TABLES)
     return spark.createDataFrame(report, "table_name string, rows bigint, same_rows boolean, files_before bigint, files_after bigint")
 
 

@@ -21,7 +21,7 @@ from vitalcube.operators.features import MedianImputer, QuantileClipper, Standar
 from vitalcube.plans.evaluation import stored_threshold
 from vitalcube.plans.intake import RULE_OUTPUT
 from vitalcube.plans.training import FOREST_DEPTH, FOREST_TREES
-from vitalcube.session import new_work_dir
+from vitalcube.session import new_work_dir, side_by_side
 from vitalcube.sources import tables, warehouse
 
 log = logging.getLogger(__name__)
@@ -73,10 +73,13 @@ def load_star(
     counts = clean.log_drop_report(report, "star load")
     log.warning("star load: clip bounds %s", bounds)
     rows = spark.read.parquet(staged)
-    dims = {}
-    for name, (key, attrs) in presets.STAR_DIMENSIONS.items():
+
+    def load_dimension(name: str) -> tuple:
+        key, attrs = presets.STAR_DIMENSIONS[name]
         warehouse.write_table(star.build_dimension(rows, attrs, key, row_id=presets.FACT_ID), out, name)
-        dims[name] = (spark.read.parquet(warehouse.star_path(out, name)), key, attrs)
+        return spark.read.parquet(warehouse.star_path(out, name)), key, attrs
+
+    dims = dict(zip(presets.STAR_DIMENSIONS, side_by_side(load_dimension, presets.STAR_DIMENSIONS), strict=True))
     warehouse.write_table(star.build_fact(rows, dims), out, presets.FACT_TABLE)
     write_report(spark, f"{out}/_load_report", {"dropped": counts.get("dropped"), "rows": counts.get("rows"), "bounds": bounds})
     warehouse.commit_load(spark, out, replaces=warehouse.committed_loads(spark, target))

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Largest row count a derived lookup table may have to be broadcast explicitly.
 # Larger tables are joined with a shuffle join (and AQE may still broadcast them
 # from runtime statistics).
@@ -57,3 +63,9 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``job`` for a handful of ``items`` at once, so that small Spark jobs share the cores instead of queueing."""
+    with ThreadPoolExecutor(8) as pool:
+        return list(pool.map(job, items))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from vitalcube import presets
+from vitalcube.session import side_by_side
 
 STAR_TABLES = (*presets.STAR_DIMENSIONS, presets.FACT_TABLE)
 
@@ -124,12 +125,8 @@ def read_star_table(spark: SparkSession, root: str, name: str, require_rows: boo
 def read_star(spark: SparkSession, root: str, require_rows: bool = True) -> tuple[DataFrame, dict]:
     """The stored fact and dimensions as (fact, {name: (frame, key, attributes)})."""
     loads = live_loads(spark, root)
-    fact = read_star_table(spark, root, presets.FACT_TABLE, require_rows, loads)
-    dims = {
-        name: (read_star_table(spark, root, name, require_rows, loads), key, attrs)
-        for name, (key, attrs) in presets.STAR_DIMENSIONS.items()
-    }
-    return fact, dims
+    tables = dict(zip(STAR_TABLES, side_by_side(lambda name: read_star_table(spark, root, name, require_rows, loads), STAR_TABLES), strict=True))
+    return tables[presets.FACT_TABLE], {name: (tables[name], key, attrs) for name, (key, attrs) in presets.STAR_DIMENSIONS.items()}
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
