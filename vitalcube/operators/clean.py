@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalcube import presets
 from vitalcube.functions.clean import clip, to_code, to_measure
+from vitalcube.operators.quantiles import exact_quantiles
 
 log = logging.getLogger(__name__)
 
@@ -83,25 +84,12 @@ def quantile_bounds(
 ) -> DataFrame:
     """Exact, linearly interpolated ``low_q`` and ``high_q`` quantiles of each column.
 
-    NULL and NaN are ignored; a column with no values gets NULL bounds.  One partially
-    aggregated pass computes every column (the aggregation buffer holds value counts,
-    so its size follows the number of distinct values, which is small for survey
-    measures; use :func:`approx_quantile_bounds` for continuous columns at scale).
+    NULL and NaN are ignored; a column with no values gets NULL bounds.  Memory is bounded
+    however many distinct values a column has (see :mod:`vitalcube.operators.quantiles`).
     Returns one row per column: ``column``, ``low``, ``high``.
     """
-    aggs = [
-        F.percentile(F.when(~F.isnan(c), F.col(c).cast("double")), [low_q, high_q]).alias(c)
-        for c in columns
-    ]
-    wide = df.agg(*aggs)
-    return wide.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("column"), F.col(c)[0].alias("low"), F.col(c)[1].alias("high"))
-                for c in columns
-            ])
-        ).alias("b")
-    ).select("b.column", "b.low", "b.high")
+    found = exact_quantiles(df, columns, [low_q, high_q])
+    return df.sparkSession.createDataFrame([(c, *(found[c] or (None, None))) for c in columns], "column string, low double, high double")
 
 
 def approx_quantile_bounds(

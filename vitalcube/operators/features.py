@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vitalcube import presets
 from vitalcube.functions.clean import clip
+from vitalcube.operators.quantiles import exact_quantiles
 
 
 def _double(c: str):
@@ -39,9 +40,8 @@ def fit_mean_std(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Exact medians (mean of the two middle values for an even count) of non-null
-    values per column, one partially aggregated pass."""
-    row = df.agg(*[F.percentile(_double(c), 0.5).alias(c) for c in columns]).collect()[0]
-    return {c: row[c] for c in columns}
+    values per column, with bounded memory."""
+    return {c: found and found[0] for c, found in exact_quantiles(df, columns, [0.5]).items()}
 
 
 def apply_scaling(df: DataFrame, stats: dict[str, tuple[float | None, float]]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalcube import presets
+from vitalcube.operators.quantiles import exact_quantiles
 
 
 def _is_float(df: DataFrame, c: str) -> bool:
@@ -55,21 +56,23 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] = presets.SURVEY_COLUMNS) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max per column, over
-    non-null values; one partially aggregated pass for all columns."""
+    """Count, mean, sample std, min, exact interpolated quartiles and max per column, over
+    non-null values."""
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(columns):
         v = _double(df, c)
         aggs += [
             F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).alias(f"min{i}"), F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(v).alias(f"max{i}"),
+            F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
         ]
     wide = df.agg(*aggs)
     return _long_format(wide, [
         F.struct(
             F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"mean{i}").alias("mean"),
-            F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("p25"),
-            F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"), F.col(f"max{i}").alias("max"),
+            F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
+            *[F.lit(q).cast("double").alias(name) for name, q in zip(("p25", "p50", "p75"), quartiles[c] or [None] * 3, strict=True)],
+            F.col(f"max{i}").alias("max"),
         )
         for i, c in enumerate(columns)
     ])

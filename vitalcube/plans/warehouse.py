@@ -227,6 +227,7 @@ class TrainedModels:
     logistic_path: str
     forest_path: str
     operating_points_path: str
+    scores_path: str  # a table of scored test rows for each model
 
 
 def train_warehouse_models(
@@ -252,12 +253,12 @@ def train_warehouse_models(
     rows, points = [], []
     for name, fresh in fitted.items():
         model = models.save_and_reload(fresh, paths[name])
-        scored = metrics.scored_rows(models.positive_probability(model, test), presets.TARGET, "probability")
-        scored = scored.persist()
+        # Scored once; the metrics and all later comparisons read the stored scores.
+        models.positive_probability(model, test).write.parquet(f"{out_dir}/scored/{name}")
+        scored = metrics.scored_rows(spark.read.parquet(f"{out_dir}/scored/{name}"), presets.TARGET, "probability")
         cls = metrics.classification_metrics(scored, (F.col("score") > 0.5).cast("long")).collect()[0]
         auc = metrics.roc_auc(scored).collect()[0]["roc_auc"]
         youden = metrics.best_threshold_youden(scored).collect()[0]
-        scored.unpersist()
         rows.append((name, cls["accuracy"], cls["precision"], cls["recall"], cls["f1"], auc, youden["threshold"]))
         points.append({"model": name, **youden.asDict()})
     ops_path = f"{out_dir}/operating_points"
@@ -270,7 +271,7 @@ def train_warehouse_models(
     report = spark.createDataFrame(
         rows, "model string, accuracy double, precision double, recall double, f1 double, roc_auc double, threshold double"
     )
-    return TrainedModels(stored, paths["logistic"], paths["forest"], ops_path), report
+    return TrainedModels(stored, paths["logistic"], paths["forest"], ops_path, f"{out_dir}/scored"), report
 
 
 def warehouse_train_and_evaluate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -298,14 +299,13 @@ def warehouse_cube_vs_forest(spark: SparkSession, root: str, out_dir: str | None
     flat = flatten_stored_star(spark, root)
     groups = cube.iceberg_groups(flat, presets.GROUP_DIMENSIONS, presets.TARGET, presets.GROUP_SUPPORT)
     top = cube.top_cells(groups, presets.GROUP_DIMENSIONS, presets.CUBE_TOP_N)
-    forest = PipelineModel.load(trained.forest_path)
-    test = trained.split.filter(F.col("split") == "test")
-    scored = models.positive_probability(forest, test)
+    scored = spark.read.parquet(f"{trained.scores_path}/forest")
     stats = cube.group_prediction_stats(scored, presets.GROUP_DIMENSIONS, presets.TARGET, "probability", 0.5)
     joined = cube.cube_vs_model(top, stats, presets.GROUP_DIMENSIONS)
     top.write.option("header", True).csv(f"{out}/reports/top_groups_csv")
-    joined.write.option("header", True).csv(f"{out}/reports/cube_vs_forest_csv")
-    return spark.read.parquet(_write_parquet(joined, f"{out}/reports/cube_vs_forest")).orderBy("rank")
+    stored = spark.read.parquet(_write_parquet(joined, f"{out}/reports/cube_vs_forest")).orderBy("rank")
+    stored.write.option("header", True).csv(f"{out}/reports/cube_vs_forest_csv")
+    return stored
 
 
 def warehouse_models_by_group(
