@@ -79,6 +79,21 @@ def test_items_near_the_start_of_a_text_are_found():
     assert list(search.found(item)) == [(7, 0)]
 
 
+def test_short_items_are_found_as_whole_words_only():
+    search = decontamination.ItemSearch([(1, "two plus two"), (2, "four")])
+    texts = {"two plus two": [1], "so two plus two is four": [1, 2], "two plus twofold": [], "fourteen four": [2], "xtwo plus two": [], "two plus tow": []}
+    assert {t: [i for i, _ in search.found(t)] for t in texts} == texts
+
+
+def test_equal_texts_share_a_shard_if_they_fit(spark):
+    # 70 copies of one text make about 0.7 of a shard.
+    docs = spark.createDataFrame([(i, "copy" * 5 if i < 70 else f"{i:020}") for i in range(400)], "doc_id long, text string")
+    placed = sharding.shard_documents(docs, 4).collect()
+    assert len({r.shard for r in placed if r.doc_id < 70}) == 1
+    sizes = [sum(r.size for r in placed if r.shard == k) for k in range(4)]
+    assert max(sizes) - min(sizes) <= 28
+
+
 def test_bit_parallel_distance_is_the_edit_distance():
     def slow(item, text):
         row = [0] * (len(text) + 1)

@@ -18,7 +18,7 @@ from vitalcube.llm.rows import keep_rows, per_text
 from vitalcube.sources.tables import read_table
 
 CHARS_PER_EDIT = 20  # one edit allowed for so many characters of an item
-SHORTEST_ITEM = 25  # shorter items can't be told from chance
+LEAST_EDITED = 25  # characters; shorter items must be found unedited and as whole words
 BLOCK_CHARS = 20_000_000  # items searched for in one pass
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -67,7 +67,8 @@ class ItemSearch:
         self.pieces.make_automaton()
 
     def budget(self, k: int) -> int:
-        return len(self.items[k][1]) // CHARS_PER_EDIT
+        length = len(self.items[k][1])
+        return length // CHARS_PER_EDIT if length >= LEAST_EDITED else 0
 
     def distance(self, k: int, text: str) -> int:
         item = self.items[k][1]
@@ -88,6 +89,8 @@ class ItemSearch:
                 begin = at + 1 - end - budget
                 if k in done or (k, begin) in tried:
                     continue
+                if length < LEAST_EDITED and f" {text[max(0, begin - 1): at + 2]} ".find(f" {self.items[k][1]} ") < 0:
+                    continue
                 tried.add((k, begin))  # another piece may lead to the same place
                 distance = self.distance(k, text[max(0, begin): begin + length + 2 * budget])
                 if distance <= budget:
@@ -102,15 +105,16 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     blocks = 1 + chars // BLOCK_CHARS
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        yield sorted((r.item_id if r.item_id is not None else -1, t) for r in rows if len(t := normalized(r.text)) >= SHORTEST_ITEM)
+        yield sorted((r.item_id if r.item_id is not None else -1, t) for r in rows if (t := normalized(r.text)))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row (doc_id, item_id, distance) for each document and ``benchmark`` item (item_id, text) found in it.
 
     Letter case, punctuation and white space don't count; one edit is allowed for every
-    CHARS_PER_EDIT characters.  Null and empty texts hold nothing; items shorter than
-    SHORTEST_ITEM are not searched for, and of equal items the smallest id counts.  Repeated
+    CHARS_PER_EDIT characters.  Items of fewer than LEAST_EDITED characters must be found as they
+    are, between word boundaries.  Null and empty texts hold nothing, and of equal items the smallest
+    id counts.  Repeated
     documents each give their rows; an empty table on either side gives none.
     """
     results = []
@@ -131,7 +135,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found; all columns unchanged."""
+    """The rows of ``docs`` in which no benchmark item is found; all columns unchanged.
+
+    Null texts stay, repeated rows share their fate, and an empty table on either side changes nothing.
+    """
     for items in item_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 

@@ -242,9 +242,10 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
     Rows are told apart by their place in the table, so repeated rows and ids count as copies too.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    copies = checkpointed(near_duplicate_groups(numbered, "_row").filter("id != component").select(F.col("id").alias("_row")))
-    return numbered.join(broadcast_if_small(copies), "_row", "left_anti").select(*docs.columns)
+    row = max((c.lower() for c in docs.columns), key=len) + "_row"  # a name that no column has
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    copies = checkpointed(near_duplicate_groups(numbered, row).filter("id != component").select(F.col("id").alias(row)))
+    return numbered.join(broadcast_if_small(copies), row, "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

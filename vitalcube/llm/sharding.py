@@ -20,7 +20,7 @@ from vitalcube.sources.tables import read_table
 SHARDS = 24
 ROW_BYTES = 8  # stored besides the text
 GROUPS_PER_BUCKET = 20_000
-LARGEST_PIECE = 1 / 2  # of a shard; larger groups are split
+PIECE = 1 / 2  # of a shard; groups too large for a shard are split into such pieces
 PLACED_FIRST = 1 / 16  # of a shard; groups above this size are placed before all others
 ROWS_PER_RUN = 50_000  # numbered by one window
 
@@ -73,7 +73,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Returns doc_id, size (UTF-8 bytes of the text, 0 if null, and ROW_BYTES), text_crc32,
     shard and slot (0, 1, ... in each shard).  Rows with equal texts share a shard unless
-    together they exceed LARGEST_PIECE of one; such groups are dealt out in pieces.  Repeated
+    together they exceed a shard's fair part; such groups are dealt out in pieces.  Repeated
     rows each get a slot, an empty table gives no rows, other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
@@ -82,9 +82,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.xxhash64(text).alias("same"), F.monotonically_increasing_id().alias("row")))
     groups = rows.groupBy("same").agg(F.sum("size").alias("bytes"))
     total, n_groups, n_rows = rows.agg(F.sum("size"), F.approx_count_distinct("same"), F.count("*")).first()
-    limit = max(1, int((total or 0) * LARGEST_PIECE / shards))
-    large = groups.filter(F.col("bytes") > limit).select(F.col("same"), F.ceil(F.col("bytes") / limit).alias("pieces"))
-    # At most shards / LARGEST_PIECE groups are that large.
+    part = max(1, (total or 0) / shards)
+    large = groups.filter(F.col("bytes") > part).select(F.col("same"), F.ceil(F.col("bytes") / (part * PIECE)).alias("pieces"))
+    # Fewer groups than shards are that large.
     rows = rows.join(F.broadcast(large), "same", "left").withColumn("piece", F.coalesce(F.pmod(F.xxhash64("row"), "pieces"), F.lit(0)).cast("long")).drop("pieces")
     buckets = 1 + (n_groups or 0) // GROUPS_PER_BUCKET
     pieces = checkpointed(rows.groupBy("same", "piece").agg(F.sum("size").alias("bytes")))
