@@ -18,6 +18,10 @@ from pyspark.sql import types as T
 
 from vitalcube import presets
 from vitalcube.operators.quantiles import exact_quantiles
+from vitalcube.session import side_by_side
+
+FEW_VALUES = 10_000  # distinct ones of a column that a task may hold
+KERNEL_REACH = 39  # bandwidths beyond which a Gaussian is 0 as a double
 
 
 def _is_float(df: DataFrame, c: str) -> bool:
@@ -78,17 +82,23 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = presets.SURVEY_COLU
     ])
 
 
-def cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact distinct non-null values per column (NaN excluded), one pass.
+def cardinality(df: DataFrame, columns: Sequence[str] | None = None, few: int = FEW_VALUES) -> DataFrame:
+    """Exact distinct non-null values per column (NaN excluded).
 
-    Spark rewrites the distinct aggregates into one expanded, partially de-duplicated
-    aggregation, so each column's values are shuffled once per distinct value and task.
+    Columns that a coarse sketch puts below ``few`` values gather them in sets, all in one
+    pass over the rows.  Each of the others is counted on its own, reading only that column.
     """
     cols = list(columns or df.columns)
-    wide = df.agg(*[F.count_distinct(_value(df, c)).alias(f"d{i}") for i, c in enumerate(cols)])
-    return _long_format(wide, [
-        F.struct(F.lit(c).alias("column"), F.col(f"d{i}").cast("long").alias("n_distinct")) for i, c in enumerate(cols)
-    ])
+    sketch = df.agg(*[F.approx_count_distinct(_value(df, c), 0.05).alias(f"d{i}") for i, c in enumerate(cols)]).first()
+    small = [i for i in range(len(cols)) if sketch[i] < few]
+    found = {}
+    if small:
+        # Adding zero makes one value of 0.0 and -0.0.
+        values = {i: _value(df, cols[i]) + F.lit(0.0) if _is_float(df, cols[i]) else _value(df, cols[i]) for i in small}
+        found = dict(zip(small, df.agg(*[F.size(F.collect_set(v)).alias(f"d{i}") for i, v in values.items()]).first(), strict=True))
+    large = [i for i in range(len(cols)) if i not in found]
+    found |= zip(large, side_by_side(lambda i: df.select(_value(df, cols[i]).alias("v")).filter("v is not null").distinct().count(), large), strict=True)
+    return df.sparkSession.createDataFrame([(c, found[i]) for i, c in enumerate(cols)], "column string, n_distinct bigint")
 
 
 def approx_cardinality(
@@ -270,9 +280,8 @@ def kernel_density(
     """Gaussian kernel density of ``column`` for each label on a ``points`` grid from
     min - 3h to max + 3h, bandwidth h = s * m^(-1/5) (Scott's rule).
 
-    Values are first reduced to (label, value, count); each distinct value is then
-    joined on its label to the broadcast grid, so the work is distinct values x grid
-    points rather than rows x grid points.
+    Values are first reduced to (label, value, count).  The points are evenly spaced, so each
+    distinct value finds by division those that it can add to, and meets no others.
     """
     x, y = _double(df, column), _double(df, target)
     rows = df.select(y.alias("label"), x.alias("x")).filter(
@@ -281,19 +290,16 @@ def kernel_density(
     values = rows.groupBy("label", "x").agg(F.count(F.lit(1)).alias("c"))
     stats = rows.groupBy("label").agg(
         F.count(F.lit(1)).alias("m"), F.stddev_samp("x").alias("s"), F.min("x").alias("lo"), F.max("x").alias("hi")
-    ).filter((F.col("m") >= 2) & (F.col("s") > 0))
-    h = F.col("s") * F.pow(F.col("m").cast("double"), F.lit(-0.2))
-    grid = stats.select(
-        "label", "m", h.alias("h"), (F.col("lo") - 3 * h).alias("a"), (F.col("hi") + 3 * h).alias("b"),
-    ).select(
-        "label", "m", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "a", "b",
-    ).select(
-        "label", "m", "h", F.col("point").cast("long").alias("point"),
-        (F.col("a") + F.col("point") * (F.col("b") - F.col("a")) / (points - 1)).alias("gx"),
-    )
-    z = (F.col("gx") - F.col("x")) / F.col("h")
-    contrib = values.join(F.broadcast(grid), "label").select(
-        "label", "point", "gx", "m", "h", (F.col("c") * F.exp(-0.5 * z * z)).alias("k")
-    )
-    norm = F.first("m") * F.first("h") * math.sqrt(2 * math.pi)
-    return contrib.groupBy("label", "point").agg(F.first("gx").alias("x"), (F.sum("k") / norm).alias("density"))
+    ).filter((F.col("m") >= 2) & (F.col("s") > 0)).withColumn("h", F.col("s") * F.pow(F.col("m").cast("double"), F.lit(-0.2)))
+    grid = stats.select("label", "m", "h", (F.col("lo") - 3 * F.col("h")).alias("a"), (F.col("hi") + 3 * F.col("h")).alias("b"))
+    step = (F.col("b") - F.col("a")) / (points - 1)
+    gx = F.col("a") + F.col("point") * (F.col("b") - F.col("a")) / (points - 1)
+    first = F.greatest(F.floor((F.col("x") - KERNEL_REACH * F.col("h") - F.col("a")) / step), F.lit(0))
+    last = F.least(F.ceil((F.col("x") + KERNEL_REACH * F.col("h") - F.col("a")) / step), F.lit(points - 1))
+    z = (gx - F.col("x")) / F.col("h")
+    # One row for each label, of which there are as many as ``labels``.
+    near = values.join(F.broadcast(grid), "label").withColumn("point", F.explode(F.sequence(first, last)))
+    sums = near.groupBy("label", "point").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("k"))
+    every = grid.withColumn("point", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(points - 1).cast("long"))))
+    density = F.coalesce("k", F.lit(0.0)) / (F.col("m") * F.col("h") * math.sqrt(2 * math.pi))
+    return every.join(sums, ["label", "point"], "left").select("label", "point", gx.alias("x"), density.alias("density"))

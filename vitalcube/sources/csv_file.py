@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from vitalcube import presets
 from vitalcube.functions.clean import to_code, to_measure
-from vitalcube.session import broadcast_if_small, checkpointed
+from vitalcube.session import broadcast_if_small, side_by_side
 
 # A field after its comma: quoted, where a doubled quote stands for one, or plain.
 FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
@@ -31,15 +31,26 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of the stored file ``path``, of which no more than a buffer is read; None if it is empty."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    stored = jvm.org.apache.hadoop.fs.Path(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(stored)
+    stream = stored.getFileSystem(conf).open(stored)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return line and line.removeprefix("\ufeff")
+
+
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """(file, names): the first line of each file under ``path``, split into fields."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    first = (
-        lines.select("value", F.monotonically_increasing_id().alias("at"), "_metadata.file_path", "_metadata.file_block_start")
-        .filter("file_block_start = 0")
-        .groupBy(F.col("file_path").alias("file")).agg(F.min_by("value", "at").alias("header"))
-    )
-    return first.select("file", csv_fields(F.col("header")).alias("names"))
+    """(file, names): the first line of each file under ``path`` that has one, split into fields."""
+    # Only names are asked for, so the files are listed and not read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "_metadata.file_path").collect()
+    lines = side_by_side(lambda f: (f.file_path, first_line(spark, f.path)), files)
+    headers = spark.createDataFrame([x for x in lines if x[1] is not None], "file string, header string")
+    return headers.select("file", csv_fields(F.col("header")).alias("names"))
 
 
 def read_survey_csv(
@@ -53,7 +64,7 @@ def read_survey_csv(
     one of ``columns``, a line with surplus fields, and a fraction in one of ``codes``.
     """
     require_path(spark, path)
-    headers = checkpointed(file_headers(spark, path))
+    headers = file_headers(spark, path)
     missing = F.array_except(F.array(*map(F.lit, columns)), "names")
     bad = headers.select("file", missing.alias("missing")).filter("size(missing) > 0").first()
     if bad:
