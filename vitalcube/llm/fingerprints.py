@@ -8,6 +8,7 @@ Two documents are as alike as their sets of signatures.
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -37,6 +38,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ANCHOR = 1  # low bit of a word's code
 
 ROWS_AT_ONCE = 256  # texts turned into Python strings together
+ALIKE = 0.75  # least likeness of documents that are reported as alike
 
 
 class SpotSignatures:
@@ -129,3 +131,39 @@ def _each_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
 def fingerprint_likeness(a: Column | str, b: Column | str) -> Column:
     """Jaccard similarity (0 to 1) of the signature sets in two fingerprint columns."""
     return F.pandas_udf(_each_likeness, "double")(a, b)
+
+
+def alike_documents(prints: DataFrame, least: float = ALIKE) -> DataFrame:
+    """(doc_id, other_id, likeness): documents of ``prints`` (doc_id, fingerprint) whose fingerprints are ``least`` alike or more.
+
+    Documents with equal fingerprints form a class, for which its smallest doc_id stands (null
+    if all are); each pair of classes comes once, the one with fewer signatures first.  Null
+    and empty fingerprints are like nothing.  An empty table gives no pairs.
+
+    Sets that differ too much in length can't be alike.  So they are partitioned by length in
+    steps of ``least``, and a partition meets only itself and the next.  There, two alike sets
+    share one of their rarest signatures, and that early enough for the rest to suffice.
+    """
+    signatures = F.unbase64("fingerprint")
+    size = (F.octet_length(signatures) / 4).cast("int")
+    classes = prints.filter("fingerprint != ''").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    classes = classes.select(F.unhex(F.md5("fingerprint")).alias("key"), "doc_id", "fingerprint", size.alias("size"))
+    each = classes.select("key", "size", F.explode(F.transform(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.substring(signatures, 4 * i + 1, F.lit(4)))).alias("signature"))
+    frequencies = each.groupBy("signature").agg(F.count("*").alias("frequency"))
+    rarest = each.join(frequencies, "signature").groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("frequency", "signature"))).alias("signatures"))
+    # The small constants keep rounding from losing a pair that is exactly ``least`` alike.
+    first = F.slice("signatures", 1, F.col("size") - F.ceil(least * F.col("size") - 1e-9).cast("int") + 1)
+    step = F.floor(F.log(F.col("size").cast("double")) / -math.log(least) + 1e-9) if least < 1 else F.col("size").cast("long")
+    found = rarest.select("key", "size", step.alias("step"), F.posexplode(first).alias("place", "s")).select("key", "size", "step", "place", "s.signature")
+
+    steps = F.explode(F.array("step", F.col("step") + 1)).alias("step")
+    a = found.select(F.col("key").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place"), "signature", steps)
+    b = found.select(F.col("key").alias("b"), F.col("size").alias("b_size"), F.col("place").alias("b_place"), "signature", "step")
+    in_order = F.struct("a_size", "a") < F.struct(F.col("b_size").alias("a_size"), F.col("b").alias("a"))
+    left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    enough = left >= least / (1 + least) * (F.col("a_size") + F.col("b_size")) - 1e-9
+    pairs = a.join(b, ["signature", "step"]).filter(in_order & (F.col("a_size") >= least * F.col("b_size") - 1e-9) & enough).select("a", "b").distinct()
+
+    sides = [classes.select(F.col("key").alias(k), F.col("doc_id").alias(name), F.col("fingerprint").alias(f"{k}_print")) for k, name in (("a", "doc_id"), ("b", "other_id"))]
+    both = pairs.join(sides[0], "a").join(sides[1], "b")
+    return both.select("doc_id", "other_id", fingerprint_likeness("a_print", "b_print").alias("likeness")).filter(F.col("likeness") >= least)
