@@ -1,5 +1,6 @@
 """CSV exports, yearly cube changes, saved cubes, model sets and model comparison."""
 
+import gzip
 import itertools
 import os
 
@@ -118,3 +119,12 @@ def test_logistic_regression_reaches_the_minimum(spark):
         p = 1 / (1 + np.exp(-design @ w))
         w -= np.linalg.solve((design.T * (weight * p * (1 - p))) @ design + penalty, design.T @ (weight * (p - t)) + penalty @ w)
     assert np.allclose([fitted["m"], fitted["c"], fitted[presets.INTERCEPT_FEATURE]], w, rtol=1e-4, atol=1e-6)
+
+
+def test_headers_of_compressed_marked_and_empty_files(spark, tmp_path):
+    names = ",".join(presets.SURVEY_COLUMNS)
+    values = ",".join("1" for _ in presets.SURVEY_COLUMNS)
+    (tmp_path / "a b.csv.gz").write_bytes(gzip.compress(f"{names}\n{values}\n".encode()))
+    (tmp_path / "marked.csv").write_bytes(f"\ufeff{names}\r\n{values}\r\n".encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    assert [set(r) for r in read_survey_csv(spark, str(tmp_path)).collect()] == [{1}, {1}]
