@@ -1,15 +1,17 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
 Small transducers read a clause word by word, each rewriting what the one before it wrote:
-one turns insults and threats after a negation into denied ones, one marks reported speech,
-one looks for a person addressed.  Their composition labels every insult or threat with how
-it was said.  The insulting words and the weight of each label are learned from labelled texts.
+one turns insults and violence after a negation into denied ones, two find threats where someone
+means to do violence or a person addressed is its object, one marks reported speech, one looks
+for a person addressed.  Their composition labels every insult or threat with
+how it was said.  The insulting words and the weight of each label are learned from labelled texts.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache, reduce
 from itertools import pairwise
 from math import lgamma, log
 
@@ -24,32 +26,47 @@ DOCS_PER_LABEL = 1_500  # bound of the training sample
 STEM_LENGTHS = (4, 5, 6)
 MOST_TERMS = 2_000
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
-CLAUSE_END = 16  # added to the symbol of a word that closes a clause
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, VIOLENCE, INTENT = range(8)
+SYMBOLS = 18  # these, and the ten that say how an insult or threat is meant
+CLAUSE_END = 32  # added to the symbol of a word that closes a clause
 
 # Words that shape how an insult is meant, in English, German, French and Spanish.
 TARGETS = "you your you're u ya du dich dir dein ihr euch tu toi te vous votre tú ti usted ustedes eres".split()
 NEGATIONS = "not no never isn't aren't don't nicht kein keine nie ne pas jamais nunca jamás".split()
 REPORTS = "said says wrote called reported quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
-THREATS = "kill murder hurt stab shoot strangle töten umbringen verprügeln tuer frapper égorger matar golpear".split()
+INTENTS = "will i'll we'll gonna going should must werde werden wirst sollte muss vais va allons devrait voy vamos vas debería".split()
+# Verbs of violence: stems, and the endings they take.
+VIOLENCE_FORMS = (
+    ("kill murder hurt shoot beat", "- s ing"),
+    ("kill murder", "ed"),
+    ("stab", "- s bing bed"),
+    ("strangl", "e es ing ed"),
+    ("töt erwürg erstech umbring erschieß", "en e"),
+    ("verprügel", "n"),
+    ("tu frapp égorg étrangl poignard", "er e erai ez"),
+    ("mat golpe estrangul apuñal", "ar aré arte aros"),
+)
 
 # What a transducer may write for an insult or threat: plain, denied, reported, aimed at
 # someone, or both reported and aimed.
 PLAIN, DENIED, REPORTED, AIMED, REPORTED_AIMED = range(5)
 LABELS = 2 * 5
+# What labelled texts without threats leave open: a threat is toxic if aimed at someone, and
+# harmless if denied.  One insult is enough however it is said.
+PRIOR_WEIGHTS = {(THREAT, PLAIN): 2.0, (THREAT, DENIED): 0.0, (THREAT, REPORTED): 2.0, (THREAT, REPORTED_AIMED): 2.0}
 
 Machine = dict[tuple[int, int], tuple[int, int]]  # (state, read) -> (state, written)
 
 
-def after(trigger: int, reach: int, rewrite: dict[int, int], symbols: int = 16) -> Machine:
-    """Rewrites symbols that come at most ``reach`` words after ``trigger``; copies all others.
+def after(triggers: set[int], reach: int, rewrite: dict[int, int], symbols: int = SYMBOLS) -> Machine:
+    """Rewrites symbols that come at most ``reach`` words after one of ``triggers``; copies all others.
 
     States count the words left.
     """
     machine = {}
     for left in range(reach + 1):
         for read in range(symbols):
-            machine[left, read] = (reach if read == trigger else max(0, left - 1), rewrite.get(read, read) if left else read)
+            machine[left, read] = (reach if read in triggers else max(0, left - 1), rewrite.get(read, read) if left else read)
     return machine
 
 
@@ -70,16 +87,27 @@ def compose(first: Machine, second: Machine) -> Machine:
 
 
 def _said(kind: int, how: int) -> int:
-    return 6 + 2 * how + kind - INSULT
+    return SYMBOLS - LABELS + 2 * how + kind - INSULT
 
 
+@lru_cache(maxsize=1)
 def clause_grammar() -> Machine:
-    """Negation, reported speech and target, in that order."""
-    both = (INSULT, THREAT)
-    negation = after(NEGATION, 3, {k: _said(k, DENIED) for k in both})
-    report = after(REPORT, 12, {k: _said(k, REPORTED) for k in both})
-    target = after(TARGET, 6, {k: _said(k, AIMED) for k in both} | {_said(k, REPORTED): _said(k, REPORTED_AIMED) for k in both})
-    return compose(compose(negation, report), target)
+    """Negation, two kinds of threat, reported speech and target, in that order.
+
+    A verb of violence is a threat after a word of intent ("will kill").  A person addressed
+    right after the verb counts as a threat aimed at someone ("kill you").
+    """
+    both, aimed = (INSULT, THREAT), _said(THREAT, AIMED)
+    negation = after({NEGATION}, 3, {INSULT: _said(INSULT, DENIED), VIOLENCE: _said(THREAT, DENIED)})
+    meant = after({INTENT}, 3, {VIOLENCE: THREAT})
+    at_someone = after({VIOLENCE, THREAT}, 2, {TARGET: aimed})
+    report = after({REPORT}, 12, {k: _said(k, REPORTED) for k in both} | {aimed: _said(THREAT, REPORTED_AIMED)})
+    target = after({TARGET}, 6, {k: _said(k, AIMED) for k in both} | {_said(k, REPORTED): _said(k, REPORTED_AIMED) for k in both})
+    return reduce(compose, (negation, meant, at_someone, report, target))
+
+
+def violent_words() -> list[str]:
+    return [stem + ending.strip("-") for stems, endings in VIOLENCE_FORMS for stem in stems.split() for ending in endings.split()]
 
 
 def bare(word: str) -> str:
@@ -92,7 +120,8 @@ class ToxicityGrammar:
     def __init__(self, terms: set[str], weights: np.ndarray | None = None):
         self.terms, self.weights = terms, weights
         self.grammar = clause_grammar()
-        self.fixed = {w: s for s, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS)) for w in words}
+        self.fixed = {w: s for s, words in (
+            (VIOLENCE, violent_words()), (INTENT, INTENTS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in words}
         self.symbols = Remembered(self.symbol)
 
     def __getstate__(self) -> tuple:
@@ -124,8 +153,8 @@ class ToxicityGrammar:
                     state, written = self.grammar[state, s % CLAUSE_END]
                     if written in (INSULT, THREAT):
                         found[written - INSULT] += 1
-                    elif written >= 6:
-                        found[written - 6] += 1
+                    elif written >= SYMBOLS - LABELS:
+                        found[written - SYMBOLS + LABELS] += 1
         return found
 
     def score(self, texts: list[str | None]) -> list[tuple[float, int]]:
@@ -134,7 +163,7 @@ class ToxicityGrammar:
         return [(float(s), int(s >= 0.5)) for s in scores]
 
 
-_HIT = re.compile(bytes(f"[{chr(INSULT)}{chr(THREAT)}{chr(INSULT + CLAUSE_END)}{chr(THREAT + CLAUSE_END)}]", "latin-1"))
+_HIT = re.compile(b"[" + re.escape(bytes([INSULT, VIOLENCE, INSULT + CLAUSE_END, VIOLENCE + CLAUSE_END])) + b"]")
 
 
 def terms_of(word: str) -> list[str]:
@@ -186,9 +215,9 @@ def insulting_terms(texts: list[str], toxic: np.ndarray) -> set[str]:
 
 
 def fit_weights(counts: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, drawn towards 'one insult or threat is enough'."""
+    """Logistic regression by Newton's method, drawn towards PRIOR_WEIGHTS."""
     x = np.hstack([np.ones((len(counts), 1)), np.log2(1 + counts)])
-    prior = np.array([-4.0] + [8.0] * counts.shape[1])
+    prior = np.array([-4.0] + [PRIOR_WEIGHTS.get((kind, how), 8.0) for how in range(5) for kind in (INSULT, THREAT)])
     w = prior.copy()
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
