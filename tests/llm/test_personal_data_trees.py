@@ -25,3 +25,28 @@ def test_places_of_many_matches(spark):
         text = "é ".join(f"a{i}@b.example" for i in range(n)) + " end"
         spans = spark.createDataFrame([(text,)], "text string").select(personal_data.matches(F.col("text"), personal_data.EMAIL, "email")).first()[0]
         assert [text[s.start:s.end] for s in spans] == [f"a{i}@b.example" for i in range(n)]
+
+
+def test_trees_learn_from_all_texts(spark):
+    # 30 texts among 60,000 hold the only credentials; all of them are made up.
+    texts = spark.range(60_000).selectExpr(
+        "id as doc_id", "if(id % 2000 = 7, concat('the river token = \"', sha1(string(id)), '\" ran on'), concat('version ', id % 9, '.0 and on')) as text")
+    seen = []
+    fit, personal_data.GBTClassifier = personal_data.GBTClassifier, lambda **options: Recorder(fit(**options), seen)
+    try:
+        personal_data.fit_spans(texts)
+    finally:
+        personal_data.GBTClassifier = fit
+    # About three quarters of the examples are learned from; each credential stands for two.
+    assert 42_000 < seen[0] < 48_000
+
+
+class Recorder:
+    """A classifier that notes how many examples it is given."""
+
+    def __init__(self, inner, seen):
+        self.inner, self.seen = inner, seen
+
+    def fit(self, rows):
+        self.seen.append(rows.agg(F.sum("n")).first()[0])
+        return self.inner.fit(rows)

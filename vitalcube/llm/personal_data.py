@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from vitalcube.session import checkpointed
 from vitalcube.sources.tables import read_table
 
-TRAINING_DOCS = 20_000  # bound of the sample that the trees are fitted and calibrated on
 TREES, DEPTH = 8, 3
 LEAST_PRECISION = 0.95
 CONTEXT = 24  # characters before a span that its features look at
@@ -182,17 +181,16 @@ def _candidates(text: Column) -> Column:
 
 
 def fit_spans(docs: DataFrame) -> SpanModel | None:
-    """Fit and calibrate on about TRAINING_DOCS of ``docs`` (doc_id, text), chosen by the text's hash.
+    """Fit and calibrate on all ``docs`` (doc_id, text).
 
     Examples are proposed spans: those that a fixed pattern confirms or that bear the marks of
     a credential against all others.  Credentials serve a second time as if nothing stood before
-    them, so that the trees also learn their format and find those without marks.  None, with a warning, if the sample lacks either or no
-    score is precise enough; known credentials are found even then.
+    them, so that the trees also learn their format and find those without marks.  Examples with equal
+    features are counted, and the trees weigh them by their number.  None, with a warning, if the texts
+    lack either or no score is precise enough; known credentials are found even then.
     """
-    share = min(1.0, TRAINING_DOCS / max(1, docs.count()))
     text = F.col("text")
-    sample = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    marked = sample.select("text", fixed_spans(text).alias("fixed"), known_secrets(text).alias("secrets"))
+    marked = docs.filter("text is not null").select("text", fixed_spans(text).alias("fixed"), known_secrets(text).alias("secrets"))
     spans = marked.select("text", "fixed", "secrets", F.explode(F.array_union("secrets", _candidates(text))).alias("span"))
     span = F.col("span")
     known = overlaps(span, F.concat("fixed", "secrets"))
@@ -201,17 +199,18 @@ def fit_spans(docs: DataFrame) -> SpanModel | None:
         *[c.alias(name) for name, c in features(text, span).items()])
     copies = F.when(F.col("secret"), F.array(F.lit(1.0), F.lit(0.0))).otherwise(F.array(F.lit(1.0)))
     rows = rows.withColumn("marks", F.explode(copies))
-    rows = checkpointed(rows.withColumns({name: F.col(name) * F.col("marks") for name in ("assigned", "quoted")}))
+    rows = rows.withColumns({name: F.col(name) * F.col("marks") for name in ("assigned", "quoted")})
+    rows = checkpointed(rows.groupBy("label", "kept", *FEATURES).agg(F.count("*").cast("double").alias("n")))
     if rows.filter("not kept").select("label").distinct().count() < 2:
-        log.warning("No trees for personal data: the sample lacks personal or harmless examples. Only fixed patterns and known credentials are found.")
+        log.warning("No trees for personal data: the texts lack personal or harmless examples. Only fixed patterns and known credentials are found.")
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.filter("not kept"))
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(vectors.select("label", "features"))
+    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="n").fit(vectors.select("label", "features", "n"))
     model = SpanModel(tuple((w, _tree(t._call_java("rootNode"))) for w, t in zip(fitted.treeWeights, fitted.trees, strict=True)), 0.0)
-    scored = rows.filter("kept").select("label", F.round(model.score({f: F.col(f) for f in FEATURES}), 3).alias("score"))
+    scored = rows.filter("kept").select("label", "n", F.round(model.score({f: F.col(f) for f in FEATURES}), 3).alias("score"))
     right = total = 0
     least = None
-    for r in scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():
+    for r in scored.groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect():
         right, total = right + r.right, total + r.n
         if right >= LEAST_PRECISION * total:
             least = r.score
