@@ -9,7 +9,7 @@ import pytest
 from vitalcube import presets
 from vitalcube.operators import metrics, star
 from vitalcube.sources import warehouse
-from vitalcube.streaming.star_load import RESPONSE_SCHEMA, add_responses, loaded_star, start_star_load
+from vitalcube.streaming.star_load import RESPONSE_SCHEMA, add_responses, loaded_star, partitions_for, start_star_load
 
 BOUNDS = {"BMI": (18.0, 40.0), "MentHlth": (None, 30.0)}
 
@@ -79,3 +79,13 @@ def test_quality_by_group_equals_counting_rows_and_pairs(spark):
         assert [r.tp, r.fp, r.fn, r.tn] == counts and r.accuracy == pytest.approx((counts[0] + counts[3]) / sum(counts))
         pairs = [(p > n) + (p == n) / 2 for p in pos for n in neg]
         assert r.roc_auc == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
+
+
+def test_a_stream_keeps_its_own_number_of_partitions(spark):
+    base, usual = tempfile.mkdtemp(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.createDataFrame([_response(i) for i in range(20)], RESPONSE_SCHEMA).write.parquet(f"{base}/landing")
+    landed = spark.read.parquet(f"{base}/landing")
+    start_star_load(spark, f"{base}/landing", f"{base}/star", f"{base}/checkpoint", {}, partitions=7).awaitTermination()
+    assert len([name for name in os.listdir(f"{base}/checkpoint/state/0") if name.isdigit()]) == 7
+    assert loaded_star(spark, f"{base}/star").count() == 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual == str(partitions_for(spark, landed))
