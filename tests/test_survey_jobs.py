@@ -102,6 +102,12 @@ def test_models_beside_groups(spark, data_dir):
     assert (found.pred_label_rate[found.n > 0] == 1).all()
 
 
+def test_groups_are_joined_to_stored_predictions(spark, data_dir, tmp_path):
+    found = warehouse.warehouse_models_by_group(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "models"), dimensions=["Sex"], min_support=1, which=["logistic"])
+    stored = spark.read.parquet(str(tmp_path / "models/reports/predictions/logistic"))
+    assert {(r.Sex, r.n) for r in found.collect()} == {(r.Sex, r.n) for r in stored.collect()}
+
+
 def test_logistic_regression_reaches_the_minimum(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(400, 2)) * [5, 1] + [20, 0]
