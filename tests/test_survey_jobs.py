@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalcube import presets
 from vitalcube.operators import cube, models
-from vitalcube.plans import warehouse
+from vitalcube.plans import training, warehouse
 from vitalcube.sources.csv_file import csv_fields, read_survey_csv
 
 COLUMNS = ["Diabetes_binary", "BMI"]
@@ -108,6 +108,13 @@ def test_groups_are_joined_to_stored_predictions(spark, data_dir, tmp_path):
     assert {(r.Sex, r.n) for r in found.collect()} == {(r.Sex, r.n) for r in stored.collect()}
 
 
+def test_a_stored_forest_scores_like_the_fitted_one_whose_scores_are_made_once(spark, data_dir):
+    found = training.forest_reload_comparison(spark, os.path.join(data_dir, "sf0.001"), n_trees=2, max_depth=4)
+    assert any("fresh-scores" in file for file in found.inputFiles())
+    rows = found.collect()
+    assert rows and all(r.same and r.fresh_probability == r.reloaded_probability for r in rows)
+
+
 def test_logistic_regression_reaches_the_minimum(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(400, 2)) * [5, 1] + [20, 0]
